@@ -62,7 +62,7 @@ def draw_holdout(df: DataFrame, p: float, seed: int, salt: str, target: str = "r
     w = Window.partitionBy("_s").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counts = (counts.withColumn("cum", F.sum("c").over(w))
               .withColumn("n_s", F.sum("c").over(Window.partitionBy("_s")))
-              .withColumn("k", F.ceil(F.col("n_s") * F.lit(p)).cast("bigint")))
+              .withColumn("k", F.ceil(F.col("n_s") * F.lit(str(p)).cast("decimal(20,10)")).cast("bigint")))
     boundary = counts.where((F.col("cum") - F.col("c") < F.col("k")) & (F.col("cum") >= F.col("k"))) \
         .select("_s", "_b", (F.col("k") - (F.col("cum") - F.col("c"))).alias("r"))
     boundary = F.broadcast(boundary)  # one row per stratum: at most four rows

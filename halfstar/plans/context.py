@@ -56,16 +56,17 @@ class RatingData:
 
     # derived tables
     def parsed_rating_lines(self) -> DataFrame:
-        """All raw rating lines with parse results, stored by ``accepted``."""
+        """All raw rating lines with parse results, stored by ``status``
+        (``accepted`` or ``rejected``) so each side is read by partition pruning."""
         def build():
             p = parse_rating_lines(self.rating_lines())
-            return p.select("line", "user_id", "item_id", "rating", "ts", "reason",
-                            F.col("reason").isNull().alias("accepted"))
-        return self.ws.table("parsed_rating_lines", build, partition_by=["accepted"])
+            status = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+            return p.select("line", "user_id", "item_id", "rating", "ts", "reason", status.alias("status"))
+        return self.ws.table("parsed_rating_lines", build, partition_by=["status"])
 
     def new_rows(self) -> DataFrame:
         """Accepted rows of the raw export: the newly received ratings."""
-        return self.parsed_rating_lines().where(F.col("accepted")).select("user_id", "item_id", "rating", "ts")
+        return self.parsed_rating_lines().where(F.col("status") == "accepted").select("user_id", "item_id", "rating", "ts")
 
     def valid(self) -> DataFrame:
         return self.ws.table("valid_ratings", lambda: clean_ratings(self.ratings()))
