@@ -54,6 +54,14 @@ def _jfs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty if it does not exist)."""
+    fs, hpath = _jfs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [str(st.getPath().getName()) for st in fs.listStatus(hpath)]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _jfs(spark, path)
     return bool(fs.exists(hpath))
