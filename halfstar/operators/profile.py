@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions import centered_bin, genre_list
-from halfstar.operators.quantiles import exact_quantiles
+from halfstar.operators.quantiles import exact_quantiles_many
 
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:
@@ -70,8 +70,9 @@ def column_profile(df: DataFrame, numeric: list[str], text: list[str]) -> DataFr
     spark = df.sparkSession
     nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in numeric + text]).first()
     rows = []
+    qs = exact_quantiles_many(df, numeric, [0.25, 0.5, 0.75]) if numeric else {}
     for c in numeric:
-        q = exact_quantiles(df, c, [0.25, 0.5, 0.75])
+        q = qs[c]
         q1, med, q3 = q["quantiles"]
         rows.append((c, _f(q["min"]), _f(q1), _f(med), _f(q["mean"]), _f(q3), _f(q["max"]), int(nulls[c])))
     for c in text:

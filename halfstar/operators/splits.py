@@ -32,14 +32,14 @@ def prefix_digits(n: int, rows_per_bucket: int = 200_000) -> int:
     return max(1, min(5, math.ceil(math.log(n / rows_per_bucket, 16))))
 
 
-def quartile_cuts(df: DataFrame, target: str) -> list[float]:
-    """Distinct quartile cut points above the minimum (right-closed bins)."""
+def quartile_cuts(df: DataFrame, target: str) -> tuple[list[float], int]:
+    """Distinct quartile cut points above the minimum (right-closed bins), and
+    the number of non-NULL values."""
     q = exact_quantiles(df, target, [0.25, 0.5, 0.75])
     if q["n"] == 0:
-        return []
+        return [], 0
     lo = q["min"]
-    cuts = sorted({v for v in q["quantiles"] if v > lo})
-    return cuts
+    return sorted({v for v in q["quantiles"] if v > lo}), q["n"]
 
 
 def stratum_of(target: str, cuts: list[float]) -> F.Column:
@@ -52,9 +52,8 @@ def stratum_of(target: str, cuts: list[float]) -> F.Column:
 def draw_holdout(df: DataFrame, p: float, seed: int, salt: str, target: str = "rating",
                  keys: list[str] = KEYS, stratify: bool = True) -> DataFrame:
     """Add ``held``: exactly ``ceil(p n)`` rows of each quartile stratum of ``target``."""
-    cuts = quartile_cuts(df, target) if stratify else []
+    cuts, total = quartile_cuts(df, target) if stratify else ([], df.count())
     rows = df.select("*", stratum_of(target, cuts).alias("_s"), draw_hash(salt, seed, *keys).alias("_h"))
-    total = df.count()
     d = prefix_digits(total)
     rows = rows.withColumn("_b", F.substring("_h", 1, d))
     counts = rows.groupBy("_s", "_b").agg(F.count("*").alias("c"))
