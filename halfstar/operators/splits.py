@@ -51,10 +51,16 @@ def stratum_of(target: str, cuts: list[float]) -> F.Column:
 
 def draw_holdout(df: DataFrame, p: float, seed: int, salt: str, target: str = "rating",
                  keys: list[str] = KEYS, stratify: bool = True) -> DataFrame:
-    """Add ``held``: exactly ``ceil(p n)`` rows of each quartile stratum of ``target``."""
+    """Add ``held``: exactly ``ceil(p n)`` rows of each quartile stratum of ``target``.
+
+    The strata (at most four) each need one threshold in hash order.  Counts
+    per (stratum, hash prefix) locate the prefix bucket holding each
+    threshold, the rows of those buckets alone are ranked, and the thresholds
+    come back as at most four literals: the draw itself is then a filter.
+    """
     cuts, total = quartile_cuts(df, target) if stratify else ([], df.count())
-    rows = df.select("*", stratum_of(target, cuts).alias("_s"), draw_hash(salt, seed, *keys).alias("_h"))
     d = prefix_digits(total)
+    rows = df.select("*", stratum_of(target, cuts).alias("_s"), draw_hash(salt, seed, *keys).alias("_h"))
     rows = rows.withColumn("_b", F.substring("_h", 1, d))
     counts = rows.groupBy("_s", "_b").agg(F.count("*").alias("c"))
     # Running count per stratum over at most 4 * 16^d bucket rows.
@@ -63,16 +69,23 @@ def draw_holdout(df: DataFrame, p: float, seed: int, salt: str, target: str = "r
               .withColumn("n_s", F.sum("c").over(Window.partitionBy("_s")))
               .withColumn("k", F.ceil(F.col("n_s") * F.lit(str(p)).cast("decimal(20,10)")).cast("bigint")))
     boundary = counts.where((F.col("cum") - F.col("c") < F.col("k")) & (F.col("cum") >= F.col("k"))) \
-        .select("_s", "_b", (F.col("k") - (F.col("cum") - F.col("c"))).alias("r"))
-    boundary = F.broadcast(boundary)  # one row per stratum: at most four rows
+        .select("_s", "_b", (F.col("k") - (F.col("cum") - F.col("c"))).alias("r")).collect()
     order = [F.col("_h")] + [F.col(k) for k in keys]
-    edge_rows = rows.join(boundary, ["_s", "_b"]).withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_s").orderBy(*order)))
-    thresholds = edge_rows.where(F.col("_rn") == F.col("r")).select(
-        "_s", F.struct(*order).alias("_t"))
-    held = rows.join(F.broadcast(thresholds), "_s", "left").withColumn(
-        "held", F.coalesce(F.struct(*order) <= F.col("_t"), F.lit(False)))
-    return held.drop("_s", "_h", "_b", "_t")
+    held = F.lit(False)
+    if boundary:
+        in_edge = F.lit(False)
+        rank_of = F.lit(None)
+        for b in boundary:
+            here = (F.col("_s") == b["_s"]) & (F.col("_b") == b["_b"])
+            in_edge = in_edge | here
+            rank_of = F.when(here, F.lit(b["r"])).otherwise(rank_of)
+        edge = rows.where(in_edge).withColumn("_r", rank_of).withColumn(
+            "_rn", F.row_number().over(Window.partitionBy("_s").orderBy(*order)))
+        types = dict(rows.dtypes)
+        for t in edge.where(F.col("_rn") == F.col("_r")).select("_s", "_h", *keys).collect():
+            limit = F.struct(F.lit(t["_h"]).alias("_h"), *[F.lit(t[k]).cast(types[k]).alias(k) for k in keys])
+            held = held | ((F.col("_s") == t["_s"]) & (F.struct(*order) <= limit))
+    return rows.withColumn("held", held).drop("_s", "_h", "_b")
 
 
 def _present(df: DataFrame, key: str, flag: str) -> DataFrame:
