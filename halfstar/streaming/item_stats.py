@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +32,13 @@ STATS_SCHEMA = "item_id long, n long, s double"
 
 
 def _latest(pdf: pd.DataFrame) -> tuple[bool, int, float]:
-    has_ts = pdf["ts"].notna()
-    key = pd.DataFrame({"h": has_ts.astype(int), "t": pdf["ts"].fillna(0).astype("int64"), "r": pdf["rating"]})
-    best = key.sort_values(["h", "t", "r"]).iloc[-1]
-    return bool(best["h"]), int(best["t"]), float(best["r"])
+    """The row that wins under the latest-ts rule: (has ts, ts, rating), largest."""
+    ts = pdf["ts"]
+    h = ts.notna().to_numpy()
+    t = ts.fillna(0).to_numpy(dtype="int64")
+    r = pdf["rating"].to_numpy(dtype="float64")
+    i = np.lexsort((r, t, h))[-1]
+    return bool(h[i]), int(t[i]), float(r[i])
 
 
 def current_rating_deltas(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
