@@ -19,6 +19,9 @@ from halfstar.plans.context import RatingData
 
 ITEM_GRID = grid(1.5, 3.0, 0.25)
 USER_GRID = grid(4.5, 5.5, 0.25)
+# Candidate strengths of the genre-combination effect; genre groups are large,
+# so the grid reaches well beyond the film and user strengths.
+GENRE_GRID = grid(0.0, 100.0, 10.0)
 
 
 # ---------------------------------------------------------------- splits
@@ -141,6 +144,19 @@ def tuned(d: RatingData) -> tuple[float, float]:
     return t["item"], t["user"]
 
 
+def genre_curve_table(d: RatingData) -> DataFrame:
+    """RMSE per (fold, lambda) of a shrunken effect per genre string fitted on
+    the other folds, on top of the tuned film and user effects of train."""
+    li, lu = tuned(d)
+
+    def build():
+        m = regularized_train_model(d)
+        rows = m.residual(d.folds().select("user_id", "item_id", "rating", "fold", "scoring"))
+        rows = rows.join(d.films().select("item_id", "genres"), "item_id", "left")
+        return cv_curve(fold_sums(rows, "genres", F.col("_e")), "genres", GENRE_GRID)
+    return d.ws.table("cv_genre_curve", build, partition_by=["fold"], grid=GENRE_GRID, lam_i=li, lam_u=lu)
+
+
 def cv_item_curve(spark: SparkSession, folder: str) -> DataFrame:
     """RMSE of the shrunken film effect per fold and candidate strength."""
     return item_curve_table(RatingData(spark, folder)).select("fold", "lambda", "rmse", "n_scored")
@@ -153,6 +169,14 @@ def cv_user_curve(spark: SparkSession, folder: str) -> DataFrame:
     return user_curve_table(d, li).select("fold", "lambda", "rmse", "n_scored")
 
 
+def cv_genre_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """RMSE of a shrunken genre-combination effect on the tuned film and user
+    effects, per fold and strength: tells whether a genre term is worth adding
+    and how strongly to shrink it.  A scored row's film occurs in the other
+    folds, so its genre string does too."""
+    return genre_curve_table(RatingData(spark, folder)).select("fold", "lambda", "rmse", "n_scored")
+
+
 def select_lambda(spark: SparkSession, folder: str) -> DataFrame:
     """Each fold's best film-effect strength and the mean of the winners."""
     return select_lambda_op(cv_item_curve(spark, folder))
@@ -197,6 +221,23 @@ bu_t AS (SELECT t.user_id, sum(t.rating - mu - b.b_i) / (count(*) + lu) AS b_u
          FROM train t JOIN bi_t b USING (item_id), mu_train, lu GROUP BY t.user_id, lu)"""
 
 CV_ITEM_CURVE_SQL = f"WITH {TUNING_CTE} SELECT * FROM item_curve"
+_GENRE_GRID_SQL = "[" + ", ".join(repr(x) for x in GENRE_GRID) + "]"
+
+CV_GENRE_CURVE_SQL = f"""WITH {TUNING_CTE},
+fg AS (SELECT f.user_id, f.item_id, f.fold, fm.genres, f.rating - m.mu - b.b_i - u.b_u AS e
+       FROM folds f CROSS JOIN mu_train m JOIN bi_t b USING (item_id) JOIN bu_t u USING (user_id)
+       LEFT JOIN films fm ON fm.item_id = f.item_id),
+lg_grid AS (SELECT CAST(unnest({_GENRE_GRID_SQL}) AS DOUBLE) AS "lambda"),
+oof_bg AS (
+  SELECT fl.fold, l."lambda", g.genres, sum(g.e) / (count(*) + l."lambda") AS b_g
+  FROM fl, lg_grid l, fg g WHERE g.fold <> fl.fold GROUP BY 1, 2, 3),
+genre_curve AS (
+  SELECT s.fold, o."lambda", sqrt(avg(power(s.e - o.b_g, 2))) AS rmse, count(*) AS n_scored
+  FROM fg s JOIN scoring sc ON sc.user_id = s.user_id AND sc.item_id = s.item_id
+  JOIN oof_bg o ON o.fold = s.fold AND o.genres IS NOT DISTINCT FROM s.genres
+  GROUP BY 1, 2)
+SELECT * FROM genre_curve"""
+
 CV_USER_CURVE_SQL = f"WITH {TUNING_CTE} SELECT * FROM user_curve"
 SELECT_LAMBDA_SQL = f"""WITH {TUNING_CTE}
 SELECT fold, best_lambda, best_rmse, (SELECT li FROM li) AS chosen FROM item_best"""

@@ -159,6 +159,23 @@ SELECT CAST(floor(log10(c)) AS INTEGER) AS bucket, count(*) AS n_scored, sqrt(av
 FROM pred JOIN uc USING (user_id) WHERE pred IS NOT NULL GROUP BY 1"""
 
 
+def rmse_by_item_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of scored rows by floor(log10(ratings of the film)): shows whether
+    the shrunken effects fail on rarely rated films.  A scored row's film
+    always has valid ratings, since an unknown film leaves the row unscored."""
+    d = RatingData(spark, folder)
+    counts = d.valid().groupBy("item_id").agg(F.count("*").alias("c"))
+    scored = regularized_predictions(d).where(F.col("pred").isNotNull()).join(counts, "item_id")
+    bucket = F.floor(F.log10("c")).cast("int")
+    return rmse_by(scored.withColumn("bucket", bucket), ["bucket"]).select("bucket", "n_scored", "rmse")
+
+
+RMSE_BY_ITEM_POPULARITY_SQL = f"""WITH {SCORING_CTE},
+ic AS (SELECT item_id, count(*) AS c FROM valid GROUP BY item_id)
+SELECT CAST(floor(log10(c)) AS INTEGER) AS bucket, count(*) AS n_scored, sqrt(avg(power(pred - rating, 2))) AS rmse
+FROM pred JOIN ic USING (item_id) WHERE pred IS NOT NULL GROUP BY 1"""
+
+
 def rmse_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Error of scored rows per genre of the film (once per distinct genre)."""
     d = RatingData(spark, folder)
