@@ -10,6 +10,7 @@ from halfstar.functions import genre_list, snap
 from halfstar.operators.effects import EffectModel
 from halfstar.operators.metrics import accuracy, confusion, rmse, rmse_by
 from halfstar.operators.quantiles import exact_quantiles
+from halfstar.operators.ranking import top_k_per_group
 from halfstar.plans.common_sql import EFFECTS_CTE, NEW_ROWS_CTE, PREDICTIONS_CTE, VALID_CTE
 from halfstar.plans.context import LAM_I, LAM_U, RatingData
 
@@ -201,8 +202,10 @@ def top_n_recommendations(spark: SparkSession, folder: str, n: int = 10) -> Data
     films are ranked once by ``b_i``; a user with ``c`` ratings can only need
     the first ``n + c`` of them.  Each user emits just those candidate ranks
     (``n`` + their own rating count rows in total, so work is linear in the
-    ratings), rated films are removed with an anti join, and a window per
-    user keeps the best ``n``.  No user-by-film cross product is formed.
+    ratings), rated films are removed with an anti join, and the best ``n``
+    per user are kept in two ranking steps, so even a user who rated a large
+    share of all films is ranked across many tasks.  No user-by-film cross
+    product is formed.
     """
     d = RatingData(spark, folder)
     m = d.full_model(LAM_I, LAM_U)
@@ -217,9 +220,9 @@ def top_n_recommendations(spark: SparkSession, folder: str, n: int = 10) -> Data
     cand = per_user.select("user_id", F.explode(F.sequence(F.lit(1), F.col("c") + F.lit(n))).alias("r"))
     cand = cand.join(ranked, "r").join(d.valid().select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
     cand = cand.join(b_u, "user_id").withColumn("pred", F.lit(m.mu) + F.col("b_i") + F.col("b_u"))
-    w = Window.partitionBy("user_id").orderBy(F.round("pred", 9).desc(), F.col("item_id").asc())
-    return cand.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n).select(
-        "user_id", "rank", "item_id", "pred")
+    order = [F.round("pred", 9).desc(), F.col("item_id").asc()]
+    best = top_k_per_group(cand, ["user_id"], order, "item_id", n, rank="rank")
+    return best.select("user_id", "rank", "item_id", "pred")
 
 
 TOP_N_RECOMMENDATIONS_SQL = f"""WITH {VALID_CTE}, {EFFECTS_CTE},

@@ -10,6 +10,7 @@ from halfstar.functions import centered_bin, genre_list, release_year, snap
 from halfstar.operators.cleaning import clean_ratings, removed_rows
 from halfstar.operators.effects import item_user_model
 from halfstar.operators.quantiles import exact_quantiles
+from halfstar.operators.ranking import top_k_per_group
 from halfstar.operators.splits import assign_folds, holdout_split, nested_split
 from halfstar.operators.tuning import select_lambda
 from halfstar.sources import accepted_ratings, parse_film_lines, parse_rating_lines, resolve_film_lines
@@ -178,3 +179,19 @@ def test_exact_quantiles_match_numpy(spark):
     q = exact_quantiles(df, "x", [0.25, 0.5, 0.75, 0.1])
     want = np.quantile(vals, [0.25, 0.5, 0.75, 0.1])
     assert np.allclose(q["quantiles"], want)
+
+
+def test_top_k_per_group_matches_a_full_sort(spark):
+    # One hot group with many rows and tied scores, a small group, a group
+    # with fewer rows than k, and a NULL group key.
+    rows = [(1, i, float(i % 7)) for i in range(500)]
+    rows += [(2, i, 1.0) for i in range(5)] + [(3, 9, 2.0)] + [(None, i, float(-i)) for i in range(4)]
+    df = spark.createDataFrame(rows, "g int, id int, score double")
+    order = [F.col("score").desc(), F.col("id").asc()]
+    got = sorted(top_k_per_group(df, ["g"], order, "id", 3, rank="rank", buckets=4).collect(),
+                 key=lambda r: (r["g"] is None, r["g"] or 0, r["rank"]))
+    want = []
+    for g in (1, 2, 3, None):
+        grp = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:3]
+        want += [(g, r[1], r[2], i + 1) for i, r in enumerate(grp)]
+    assert [(r["g"], r["id"], r["score"], r["rank"]) for r in got] == want
