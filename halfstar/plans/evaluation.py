@@ -15,7 +15,8 @@ from halfstar.operators.effects import EffectModel
 from halfstar.operators.metrics import rmse_col, scored_counts
 from halfstar.operators.tuning import cv_curve, fold_sums, grid, select_lambda as select_lambda_op
 from halfstar.plans.common_sql import VALID_CTE
-from halfstar.plans.context import RatingData
+from halfstar.operators.splits import draw_holdout, repair_holdout
+from halfstar.plans.context import SEED, SPLIT_P, RatingData
 
 ITEM_GRID = grid(1.5, 3.0, 0.25)
 USER_GRID = grid(4.5, 5.5, 0.25)
@@ -32,6 +33,22 @@ def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     return RatingData(spark, folder).outer_split()
 
 
+def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid ratings with ``held``: the 10% draw of the holdout before its
+    repair, exactly ``ceil(0.1 n)`` rows of each rating-quartile stratum."""
+    d = RatingData(spark, folder)
+    return draw_holdout(d.valid(), SPLIT_P, SEED, "outer").select("user_id", "item_id", "rating", "ts", "held")
+
+
+def holdout_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the holdout draw that the repair returned to development because
+    their user or their film occurs nowhere outside the draw; no row is lost."""
+    d = RatingData(spark, folder)
+    drawn = draw_holdout(d.valid(), SPLIT_P, SEED, "outer").withColumn("drawn", F.col("held"))
+    repaired = repair_holdout(drawn)
+    return repaired.where(F.col("drawn") & (F.col("split") == "dev")).select("user_id", "item_id", "rating", "ts")
+
+
 def nested_split(spark: SparkSession, folder: str) -> DataFrame:
     """Valid ratings labelled ``train``, ``test``, ``dropped`` or ``validation``."""
     return RatingData(spark, folder).nested()
@@ -98,6 +115,11 @@ scoring AS (
 mu_train AS (SELECT avg(rating) AS mu FROM train)"""
 
 HOLDOUT_SPLIT_SQL = f"WITH {SPLITS_CTE} SELECT * FROM outer_split"
+STRATIFIED_SPLIT_SQL = f"WITH {SPLITS_CTE} SELECT user_id, item_id, rating, ts, held FROM outer_draw"
+HOLDOUT_REPAIR_SQL = f"""WITH {SPLITS_CTE}
+SELECT d.user_id, d.item_id, d.rating, d.ts FROM outer_draw d
+JOIN outer_split s ON s.user_id = d.user_id AND s.item_id = d.item_id WHERE d.held AND s.split = 'dev'"""
+
 NESTED_SPLIT_SQL = f"WITH {SPLITS_CTE} SELECT * FROM nested"
 KFOLD_ASSIGN_SQL = f"WITH {SPLITS_CTE} SELECT * FROM folds"
 KFOLD_SCORING_ROWS_SQL = f"WITH {SPLITS_CTE} SELECT * FROM scoring"
