@@ -104,6 +104,24 @@ def repair_holdout(df: DataFrame, held: str = "held") -> DataFrame:
                       F.when(val, F.lit("validation")).otherwise(F.lit("dev")).alias("split"))
 
 
+def latest_holdout(df: DataFrame) -> DataFrame:
+    """Label rows ``dev`` / ``validation``: each user with at least two ratings
+    holds out the latest one (NULL ``ts`` oldest, ties to the larger film id),
+    and it stays held only when its film occurs among the rows not held.
+
+    The latest row per user is a max of a struct, a partial aggregate, so a
+    user with a large share of the rows is reduced before the shuffle.
+    """
+    latest = df.groupBy("user_id").agg(
+        F.count("*").alias("_n"),
+        F.max(F.struct(F.col("ts").isNotNull().alias("h"), F.coalesce(F.col("ts"), F.lit(0)).alias("t"),
+                       F.col("item_id").alias("i"))).alias("_m"))
+    held = latest.where(F.col("_n") >= 2).select("user_id", F.col("_m.i").alias("item_id"),
+                                                  F.lit(True).alias("_held"))
+    rows = df.join(held, ["user_id", "item_id"], "left").withColumn("_held", F.coalesce(F.col("_held"), F.lit(False)))
+    return repair_holdout(rows, "_held")
+
+
 def repair_inner(df: DataFrame, held: str = "held") -> DataFrame:
     """Label rows ``train`` / ``test`` / ``dropped``: a held row with an unseen
     film returns to train; of the rest, one whose user is unseen is dropped."""

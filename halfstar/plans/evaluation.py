@@ -15,7 +15,7 @@ from halfstar.operators.effects import EffectModel
 from halfstar.operators.metrics import rmse_col, scored_counts
 from halfstar.operators.tuning import cv_curve, fold_sums, grid, select_lambda as select_lambda_op
 from halfstar.plans.common_sql import VALID_CTE
-from halfstar.operators.splits import draw_holdout, repair_holdout
+from halfstar.operators.splits import draw_holdout, latest_holdout, repair_holdout
 from halfstar.plans.context import SEED, SPLIT_P, RatingData
 
 ITEM_GRID = grid(1.5, 3.0, 0.25)
@@ -49,6 +49,13 @@ def holdout_repair(spark: SparkSession, folder: str) -> DataFrame:
     return repaired.where(F.col("drawn") & (F.col("split") == "dev")).select("user_id", "item_id", "rating", "ts")
 
 
+def holdout_split_by_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid ratings labelled ``dev`` or ``validation``, where validation is
+    each user's latest rating: a forward-looking holdout that scores a model
+    on what users rated last rather than on a random draw."""
+    return latest_holdout(RatingData(spark, folder).valid())
+
+
 def nested_split(spark: SparkSession, folder: str) -> DataFrame:
     """Valid ratings labelled ``train``, ``test``, ``dropped`` or ``validation``."""
     return RatingData(spark, folder).nested()
@@ -115,6 +122,14 @@ scoring AS (
 mu_train AS (SELECT avg(rating) AS mu FROM train)"""
 
 HOLDOUT_SPLIT_SQL = f"WITH {SPLITS_CTE} SELECT * FROM outer_split"
+HOLDOUT_SPLIT_BY_TIME_SQL = f"""WITH {VALID_CTE},
+r AS (SELECT v.*, row_number() OVER (PARTITION BY user_id ORDER BY ts IS NOT NULL DESC, ts DESC, item_id DESC) AS rk,
+             count(*) OVER (PARTITION BY user_id) AS n FROM valid v),
+h AS (SELECT *, rk = 1 AND n >= 2 AS held FROM r),
+io AS (SELECT item_id, bool_or(NOT held) AS item_outside FROM h GROUP BY item_id)
+SELECT user_id, item_id, rating, ts, CASE WHEN held AND item_outside THEN 'validation' ELSE 'dev' END AS split
+FROM h JOIN io USING (item_id)"""
+
 STRATIFIED_SPLIT_SQL = f"WITH {SPLITS_CTE} SELECT user_id, item_id, rating, ts, held FROM outer_draw"
 HOLDOUT_REPAIR_SQL = f"""WITH {SPLITS_CTE}
 SELECT d.user_id, d.item_id, d.rating, d.ts FROM outer_draw d

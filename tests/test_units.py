@@ -11,7 +11,7 @@ from halfstar.operators.cleaning import clean_ratings, removed_rows
 from halfstar.operators.effects import item_user_model
 from halfstar.operators.quantiles import exact_quantiles
 from halfstar.operators.ranking import top_k_per_group
-from halfstar.operators.splits import assign_folds, holdout_split, nested_split
+from halfstar.operators.splits import assign_folds, holdout_split, latest_holdout, nested_split
 from halfstar.operators.tuning import select_lambda
 from halfstar.sources import accepted_ratings, parse_film_lines, parse_rating_lines, resolve_film_lines
 
@@ -195,3 +195,19 @@ def test_top_k_per_group_matches_a_full_sort(spark):
         grp = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:3]
         want += [(g, r[1], r[2], i + 1) for i, r in enumerate(grp)]
     assert [(r["g"], r["id"], r["score"], r["rank"]) for r in got] == want
+
+
+def test_latest_holdout_rules(spark):
+    rows = [
+        (1, 10, 4.0, 100), (1, 11, 3.0, 200), (1, 12, 5.0, 200),  # tie on ts: larger film id is held
+        (2, 10, 2.0, None), (2, 13, 1.0, 5),                      # NULL ts is oldest
+        (3, 14, 3.0, 9),                                          # one rating: never held
+        (4, 10, 1.0, None), (4, 11, 2.0, None),                   # all NULL: larger film id
+        (5, 10, 3.0, 1), (5, 15, 4.0, 2),                         # film 15 occurs nowhere else
+        (6, 12, 3.0, 1), (6, 13, 3.0, 2), (6, 10, 3.0, 3),        # films 12 and 13 occur outside
+    ]
+    df = spark.createDataFrame(rows, "user_id long, item_id long, rating double, ts long")
+    got = {(r["user_id"], r["item_id"]): r["split"] for r in latest_holdout(df).collect()}
+    val = {k for k, v in got.items() if v == "validation"}
+    assert len(got) == len(rows)
+    assert val == {(1, 12), (2, 13), (4, 11), (6, 10)}
