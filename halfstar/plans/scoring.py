@@ -221,7 +221,8 @@ def top_n_recommendations(spark: SparkSession, folder: str, n: int = 10) -> Data
     cand = cand.join(ranked, "r").join(d.valid().select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
     cand = cand.join(b_u, "user_id").withColumn("pred", F.lit(m.mu) + F.col("b_i") + F.col("b_u"))
     order = [F.round("pred", 9).desc(), F.col("item_id").asc()]
-    best = top_k_per_group(cand, ["user_id"], order, "item_id", n, rank="rank")
+    # A user's candidates are at most n + depth rows (computed above).
+    best = top_k_per_group(cand, ["user_id"], order, "item_id", n, rank="rank", max_group_rows=n + depth)
     return best.select("user_id", "rank", "item_id", "pred")
 
 

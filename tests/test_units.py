@@ -195,6 +195,10 @@ def test_top_k_per_group_matches_a_full_sort(spark):
         grp = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:3]
         want += [(g, r[1], r[2], i + 1) for i, r in enumerate(grp)]
     assert [(r["g"], r["id"], r["score"], r["rank"]) for r in got] == want
+    # With a proven small group size the single-step path gives the same rows.
+    one = sorted(top_k_per_group(df, ["g"], order, "id", 3, rank="rank", max_group_rows=500).collect(),
+                 key=lambda r: (r["g"] is None, r["g"] or 0, r["rank"]))
+    assert [(r["g"], r["id"], r["score"], r["rank"]) for r in one] == want
 
 
 def test_latest_holdout_rules(spark):
