@@ -11,7 +11,7 @@ from collections import ChainMap
 import numpy as np
 
 PIECES = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-CACHED_PIECES = 700_000
+CACHED_PIECES = 1_200_000
 
 
 class TextEncoder:
@@ -24,11 +24,17 @@ class TextEncoder:
     """
 
     def __init__(self, tokenizer_json: str, end_id: int | None = 0):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        # Whole texts go through the tokenizer as it is, pieces are normalised many at a time.
+        self.normalizer = self.tokenizer.normalizer
+        self.bare = Tokenizer.from_str(tokenizer_json)
+        self.bare.encode_special_tokens = True
+        if self.normalizer:
+            self.bare.normalizer = normalizers.Sequence([])
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2 ** 16 else "<u4")
         self.code = "H" if self.dtype.itemsize == 2 else "I"
         self.end = b"" if end_id is None else array(self.code, [end_id]).tobytes()
@@ -38,6 +44,16 @@ class TextEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array(self.code, e.ids).tobytes() for e in found]
 
+    def _ids_of_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, with the blank or line feed before it."""
+        tokenizer = self.tokenizer
+        if self.normalizer:
+            plain = self.normalizer.normalize_str(" ".join(words)).split(" ")
+            if len(plain) == len(words) and "" not in plain:
+                tokenizer, words = self.bare, plain
+        found = tokenizer.encode_batch_fast([w if w[0] == "\n" else " " + w for w in words], add_special_tokens=False)
+        return [array(self.code, e.ids).tobytes() for e in found]
+
     def encode(self, text: str | None) -> bytes:
         """The ids of one text and the end id; a null text counts as empty."""
         text = text or ""
@@ -51,7 +67,7 @@ class TextEncoder:
         known = self.known
         new = list(set(rest).difference(known))
         if new:
-            found = dict(zip(new, self._ids([w if w[0] == "\n" else " " + w for w in new])))
+            found = dict(zip(new, self._ids_of_words(new)))
             if len(known) < CACHED_PIECES:
                 known.update(found)
             else:
