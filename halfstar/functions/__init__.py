@@ -6,7 +6,6 @@ from halfstar.functions.columns import (
     on_scale,
     release_year,
     snap,
-    stable_bucket,
 )
 
 __all__ = [
@@ -17,5 +16,4 @@ __all__ = [
     "on_scale",
     "release_year",
     "snap",
-    "stable_bucket",
 ]

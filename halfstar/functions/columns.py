@@ -56,8 +56,3 @@ def draw_hash(salt: str, seed: int, *keys: str) -> Column:
     It depends only on the row's values, never on partitioning."""
     parts: list[Column] = [F.lit(salt), F.lit(str(seed))] + [col_(k).cast("string") for k in keys]
     return F.md5(F.concat_ws(":", *parts))
-
-
-def stable_bucket(n: int, seed: int, *keys: str) -> Column:
-    """Repeatable bucket number in ``0 .. n-1`` from a 64-bit hash of the keys."""
-    return F.pmod(F.xxhash64(F.lit(seed), *[col_(k) for k in keys]), F.lit(n)).cast("int")

@@ -14,11 +14,6 @@ from halfstar.functions import centered_bin, genre_list
 from halfstar.operators.quantiles import exact_quantiles_many
 
 
-def value_counts(df: DataFrame, col: str) -> DataFrame:
-    """Rows per value, most common first, then by value."""
-    return df.groupBy(col).agg(F.count("*").alias("n")).orderBy(F.desc("n"), F.asc_nulls_last(col))
-
-
 def histogram(values: DataFrame, col: str, bins: int | None = None, width: float | None = None) -> DataFrame:
     """Centered, right-closed bins: bin ``k`` holds ``(k-0.5)w < x <= (k+0.5)w``.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.cleaning import clean_ratings
-from halfstar.operators.effects import EffectModel, global_mean, item_user_model
+from halfstar.operators.effects import EffectModel, global_mean
 from halfstar.operators.splits import assign_folds, holdout_split, nested_split, with_scoring_flag
 from halfstar.session import Workspace
 from halfstar.sources import (
@@ -22,8 +22,6 @@ from halfstar.sources import (
     table_path,
 )
 
-SOURCE_TABLES = ("ratings", "films", "rating_lines", "film_lines")
-
 # Defaults of the modelling jobs.
 SPLIT_P = 0.1
 SEED = 1
@@ -38,8 +36,14 @@ class RatingData:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.ws = Workspace(spark, [table_path(folder, t) for t in SOURCE_TABLES])
         self._memo: dict = {}
+        self.ws = self.tables_of("ratings")
+
+    def tables_of(self, *sources: str) -> Workspace:
+        """Where tables derived from these source tables, and no others, are stored."""
+        if sources not in self._memo:
+            self._memo[sources] = Workspace(self.spark, [table_path(self.folder, t) for t in sources])
+        return self._memo[sources]
 
     # source tables
     def ratings(self) -> DataFrame:
@@ -62,7 +66,7 @@ class RatingData:
             p = parse_rating_lines(self.rating_lines())
             status = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
             return p.select("line", "user_id", "item_id", "rating", "ts", "reason", status.alias("status"))
-        return self.ws.table("parsed_rating_lines", build, partition_by=["status"])
+        return self.tables_of("rating_lines").table("parsed_rating_lines", build, partition_by=["status"])
 
     def new_rows(self) -> DataFrame:
         """Accepted rows of the raw export: the newly received ratings."""
@@ -115,6 +119,3 @@ class RatingData:
         m = m.add(train, "user_id", lam_u, "b_u")
         b_u = self.ws.table(f"{tag}_user_effects", lambda: m.table("b_u"), lam_i=lam_i, lam_u=lam_u)
         return EffectModel(mu, [(["item_id"], "b_i", b_i), (["user_id"], "b_u", b_u)])
-
-    def plain_model(self, df: DataFrame) -> EffectModel:
-        return item_user_model(df, 0.0, 0.0)

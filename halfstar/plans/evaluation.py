@@ -191,7 +191,7 @@ def genre_curve_table(d: RatingData) -> DataFrame:
         rows = m.residual(d.folds().select("user_id", "item_id", "rating", "fold", "scoring"))
         rows = rows.join(d.films().select("item_id", "genres"), "item_id", "left")
         return cv_curve(fold_sums(rows, "genres", F.col("_e")), "genres", GENRE_GRID)
-    return d.ws.table("cv_genre_curve", build, partition_by=["fold"], grid=GENRE_GRID, lam_i=li, lam_u=lu)
+    return d.tables_of("ratings", "films").table("cv_genre_curve", build, partition_by=["fold"], grid=GENRE_GRID, lam_i=li, lam_u=lu)
 
 
 def cv_item_curve(spark: SparkSession, folder: str) -> DataFrame:

@@ -229,7 +229,8 @@ USER_MEAN_HISTOGRAM_SQL = (
 def ratings_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Count and mean of valid ratings per UTC calendar year, with the share in half stars."""
     v = RatingData(spark, folder).valid()
-    year = F.year(F.timestamp_seconds("ts")).cast("int")
+    # Days since 1970 in UTC, whatever the session's time zone is.
+    year = F.year(F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("ts") / 86400).cast("int"))).cast("int")
     return v.groupBy(year.alias("year")).agg(
         F.count("*").alias("n"),
         F.avg("rating").alias("mean_rating"),

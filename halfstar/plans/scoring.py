@@ -195,14 +195,18 @@ e AS (SELECT rating, pred, unnest(gl) AS genre FROM g)
 SELECT genre, count(*) AS n_scored, sqrt(avg(power(pred - rating, 2))) AS rmse FROM e GROUP BY genre"""
 
 
+# Predictions are compared to 9 decimals, so film effects closer than this may tie.
+TIE = 2e-9
+
+
 def top_n_recommendations(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """For every user, the ``n`` unrated films with the highest predicted rating.
 
     For a fixed user the prediction orders films as the film effect does, so
     films are ranked once by ``b_i``; a user with ``c`` ratings can only need
-    the first ``n + c`` of them.  Each user emits just those candidate ranks
-    (``n`` + their own rating count rows in total, so work is linear in the
-    ratings), rated films are removed with an anti join, and the best ``n``
+    the first ``n + c`` of them and those that tie with the last, as equal
+    predictions go to the smaller film id.  Each user emits just those
+    candidate ranks, rated films are removed with an anti join, and the best ``n``
     per user are kept in two ranking steps, so even a user who rated a large
     share of all films is ranked across many tasks.  No user-by-film cross
     product is formed.
@@ -214,15 +218,20 @@ def top_n_recommendations(spark: SparkSession, folder: str, n: int = 10) -> Data
     per_user = d.valid().groupBy("user_id").agg(F.count("*").alias("c"))
     depth = per_user.agg(F.max("c")).first()[0] or 0
     order = [F.col("b_i").desc(), F.col("item_id").asc()]
-    # Only the first n + max(c) films can ever be needed: a distributed top-k.
-    top = b_i.orderBy(*order).limit(n + depth)
-    ranked = top.withColumn("r", F.row_number().over(Window.orderBy(*order)))
-    cand = per_user.select("user_id", F.explode(F.sequence(F.lit(1), F.col("c") + F.lit(n))).alias("r"))
+    # Only the first n + max(c) films and their ties can ever be needed: a distributed top-k.
+    least = b_i.orderBy(*order).limit(n + depth).agg(F.min("b_i")).first()[0]
+    top = b_i.where(F.col("b_i") >= F.lit(least) - TIE)
+    # ``upto`` is the last rank whose film may tie with this one.
+    upto = F.expr(f"count(*) OVER (ORDER BY b_i DESC RANGE BETWEEN UNBOUNDED PRECEDING AND {TIE}D FOLLOWING)")
+    ranked = top.select("*", F.row_number().over(Window.orderBy(*order)).alias("r"), upto.cast("int").alias("upto"))
+    n_top = ranked.count()
+    ends = per_user.withColumn("r", F.least(F.col("c") + F.lit(n), F.lit(n_top)).cast("int")).join(ranked.select("r", "upto"), "r")
+    cand = ends.select("user_id", F.explode(F.sequence(F.lit(1), F.col("upto"))).alias("r"))
+    ranked = ranked.drop("upto")
     cand = cand.join(ranked, "r").join(d.valid().select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
     cand = cand.join(b_u, "user_id").withColumn("pred", F.lit(m.mu) + F.col("b_i") + F.col("b_u"))
     order = [F.round("pred", 9).desc(), F.col("item_id").asc()]
-    # A user's candidates are at most n + depth rows (computed above).
-    best = top_k_per_group(cand, ["user_id"], order, "item_id", n, rank="rank", max_group_rows=n + depth)
+    best = top_k_per_group(cand, ["user_id"], order, "item_id", n, rank="rank", max_group_rows=n_top)
     return best.select("user_id", "rank", "item_id", "pred")
 
 

@@ -1,24 +1,31 @@
 """Streaming jobs over the tables of one folder, run to completion over what
-is available.  Their progress and outputs live in the workspace, so running a
-job again resumes instead of starting over."""
+is available.  Their progress and outputs live in a folder named by the source's
+path, so running a job again, in this application or a later one, reads only
+what was added since."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.plans.common_sql import NEW_ROWS_CTE, VALID_CTE
-from halfstar.plans.context import RatingData
+from halfstar.session import checkpoint_root
 from halfstar.sources import table_path
 from halfstar.streaming.ingest import ingest_rating_stream
 from halfstar.streaming.item_stats import run_item_stats_stream
 
 
+def _folder(spark: SparkSession, name: str, source: str) -> str:
+    return f"{checkpoint_root(spark)}/halfstar-streams/{name}-{hashlib.sha1(source.encode()).hexdigest()[:16]}"
+
+
 def streaming_rating_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Typed rows of the raw rating export, read as a stream; rejected lines
     are kept in the same output under ``status = 'rejected'``."""
-    d = RatingData(spark, folder)
-    base = d.ws.path("stream_rating_ingest")
-    return ingest_rating_stream(spark, table_path(folder, "rating_lines"), f"{base}/out", f"{base}/checkpoint")
+    source = table_path(folder, "rating_lines")
+    base = _folder(spark, "rating_ingest", source)
+    return ingest_rating_stream(spark, source, f"{base}/out", f"{base}/checkpoint")
 
 
 STREAMING_RATING_INGEST_SQL = f"WITH {NEW_ROWS_CTE} SELECT * FROM new_rows"
@@ -26,9 +33,9 @@ STREAMING_RATING_INGEST_SQL = f"WITH {NEW_ROWS_CTE} SELECT * FROM new_rows"
 
 def streaming_item_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per-film count and mean of valid ratings, maintained over the rating log read as a stream."""
-    d = RatingData(spark, folder)
-    base = d.ws.path("stream_item_stats")
-    return run_item_stats_stream(spark, table_path(folder, "ratings"), base, f"{base}/checkpoint")
+    source = table_path(folder, "ratings")
+    base = _folder(spark, "item_stats", source)
+    return run_item_stats_stream(spark, source, base, f"{base}/checkpoint")
 
 
 STREAMING_ITEM_STATS_SQL = f"""WITH {VALID_CTE}

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Bump when the meaning of any derived table changes, so stale tables are not reused.
-TABLE_FORMAT_VERSION = "1"
+TABLE_FORMAT_VERSION = "2"
 
 
 def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
@@ -33,18 +34,23 @@ def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by the cluster for checkpoints and derived tables."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by the cluster for checkpoints and derived tables.
+
+    It is the folder of the setting itself, not the subfolder that Spark makes
+    anew for each application, so a later application finds finished tables.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    own = spark.sparkContext.getCheckpointDir()
+    if not root and own:
+        root = own.rstrip("/").rpartition("/")[0]  # set by a call: the folder that the call named
     if not root:
-        # Unset: use a folder under the SQL warehouse, which a cluster shares.
+        # Unset: use a folder under the SQL warehouse, if a cluster shares that.
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
-        root = spark.sparkContext.getCheckpointDir()
+        if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
+    if not own:
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -68,22 +74,35 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def input_fingerprint(spark: SparkSession, paths: Iterable[str]) -> list:
-    """Names, sizes and modification times of the files under each path."""
+    """Number and total size of the files under each path, and when the path last changed; a few calls for any number of files."""
     out = []
     for p in paths:
         fs, hpath = _jfs(spark, p)
-        if not fs.exists(hpath):
+        if fs.exists(hpath):
+            total = fs.getContentSummary(hpath)
+            out.append([p, int(total.getFileCount()), int(total.getLength()), int(fs.getFileStatus(hpath).getModificationTime())])
+        else:
             out.append([p, None])
-            continue
-        it = fs.listFiles(hpath, True)
-        files = []
-        while it.hasNext():
-            st = it.next()
-            files.append([str(st.getPath().getName()), int(st.getLen()), int(st.getModificationTime())])
-        out.append([p, sorted(files)])
     return out
 
 
+def _rename_new(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder; False if the target is there already."""
+    from py4j.protocol import Py4JJavaError
+
+    fs, hpath = _jfs(spark, source)
+    jvm = spark._jvm
+    options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration())
+    try:
+        context.rename(fs.makeQualified(hpath), fs.makeQualified(jvm.org.apache.hadoop.fs.Path(target)), options)
+        return True
+    except Py4JJavaError:
+        if path_exists(spark, target):
+            return False
+        raise
+
+
 class Workspace:
     """Named derived tables stored as Parquet under one folder.
 
@@ -113,11 +132,17 @@ class Workspace:
         return self.spark.read.parquet(self.path(name, **params))
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None, **params) -> DataFrame:
-        """Write ``df`` (replacing an unfinished earlier attempt) and read it back."""
-        w = df.write.mode("overwrite")
+        """Write ``df`` under a name of its own, give it its final name and read it back.
+
+        Where another job has finished the same table meanwhile, that one is read.
+        """
+        path = self.path(name, **params)
+        own = f"{path}-{uuid.uuid4().hex}"
+        w = df.write
         if partition_by:
             w = w.partitionBy(*partition_by)
-        w.parquet(self.path(name, **params))
+        w.parquet(own)
+        _rename_new(self.spark, own, path)
         return self.read(name, **params)
 
     def table(self, name: str, build: Callable[[], DataFrame], partition_by: list[str] | None = None,

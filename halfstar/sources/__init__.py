@@ -2,7 +2,6 @@ from halfstar.sources.lines import (
     accepted_ratings,
     parse_film_lines,
     parse_rating_lines,
-    rejected_lines,
     resolve_film_lines,
 )
 from halfstar.sources.tables import (
@@ -27,7 +26,6 @@ __all__ = [
     "read_ratings_table",
     "read_table",
     "read_text_lines",
-    "rejected_lines",
     "resolve_film_lines",
     "table_path",
 ]

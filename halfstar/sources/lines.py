@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 
 from halfstar.functions import RATING_SCALE
 
-INT_PATTERN = r"^-?[0-9]+$"
-SCORE_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
-EPOCH_PATTERN = r"^[0-9]+$"
+# \z is the very end; $ would also match before a final line break.
+INT_PATTERN = r"^-?[0-9]+\z"
+SCORE_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
+EPOCH_PATTERN = r"^[0-9]+\z"
 MAX_EPOCH_SECONDS = 9999999999
 
 
 def _strip_cr(line: Column) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def parse_rating_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -65,10 +66,6 @@ def accepted_ratings(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select("user_id", "item_id", "rating", "ts")
 
 
-def rejected_lines(parsed: DataFrame, line_col: str = "line") -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).select(F.col(line_col).alias("line"), "reason")
-
-
 def parse_film_lines(lines: DataFrame, line_col: str = "line", order_col: str = "pos") -> DataFrame:
     """Parse ``item::title::genres`` lines into candidate catalog rows.
 

@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def file_stream(spark: SparkSession, schema: StructType, source: str, files_per_batch: int = 1) -> DataFrame:
+# Enough for few micro-batches over a long log, and few enough for one batch to be planned at once.
+FILES_PER_BATCH = 1000
+
+
+def file_stream(spark: SparkSession, schema: StructType, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Parquet rows of ``source`` as a stream, ``files_per_batch`` files per micro-batch.
 
     A file stream watches a folder; a table stored as a single file is read by

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from halfstar.streaming.files import file_stream
+from halfstar.streaming.files import FILES_PER_BATCH, file_stream
 from halfstar.sources import parse_rating_lines
 
 LINES_SCHEMA = T.StructType([T.StructField("line", T.StringType())])
 
 
 def ingest_rating_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Run the stream over everything available now, then return the accepted rows."""
     lines = file_stream(spark, LINES_SCHEMA, source, files_per_batch)
     parsed = parse_rating_lines(lines)

@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from halfstar.functions import on_scale
 from halfstar.session import list_names, path_exists
-from halfstar.streaming.files import file_stream
+from halfstar.streaming.files import FILES_PER_BATCH, file_stream
 from halfstar.sources import RATINGS_SCHEMA
 
 DELTA_SCHEMA = "item_id long, dn long, ds double"
@@ -85,7 +85,7 @@ def _merge_batch(spark: SparkSession, root: str):
 
 
 def run_item_stats_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Process everything available now; return ``item_id, n, mean_rating``."""
     stream = file_stream(spark, RATINGS_SCHEMA, source, files_per_batch)
     valid = stream.where(on_scale("rating")).select("user_id", "item_id", "rating", "ts")
