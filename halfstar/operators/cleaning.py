@@ -17,8 +17,8 @@ from halfstar.functions import on_scale
 KEYS = ["user_id", "item_id"]
 
 
-def _latest_key() -> F.Column:
-    # Orders rows by (ts known, ts, rating): NULL ts sorts below any value.
+def latest_key() -> F.Column:
+    """Orders rows by (ts known, ts, rating): a NULL ts sorts below any value."""
     return F.struct(
         F.col("ts").isNotNull().alias("has_ts"),
         F.coalesce(F.col("ts"), F.lit(0)).alias("ts0"),
@@ -28,7 +28,7 @@ def _latest_key() -> F.Column:
 
 def latest_per_pair(rows: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     """The latest row per key, by the rule above, as ``keys + rating, ts``."""
-    best = rows.groupBy(*keys).agg(F.max(F.struct(_latest_key().alias("k"), F.col("ts"))).alias("b"))
+    best = rows.groupBy(*keys).agg(F.max(F.struct(latest_key().alias("k"), F.col("ts"))).alias("b"))
     return best.select(*keys, F.col("b.k.r").alias("rating"), F.col("b.ts").alias("ts"))
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.cleaning import clean_ratings
 from halfstar.operators.effects import EffectModel, global_mean
-from halfstar.operators.splits import assign_folds, holdout_split, nested_split, with_scoring_flag
-from halfstar.session import Workspace
+from halfstar.operators.splits import assign_folds, holdout_split, latest_holdout, nested_split, with_scoring_flag
+from halfstar.session import Workspace, checkpoint_root
 from halfstar.sources import (
     parse_rating_lines,
     read_films_table,
@@ -119,3 +119,24 @@ class RatingData:
         m = m.add(train, "user_id", lam_u, "b_u")
         b_u = self.ws.table(f"{tag}_user_effects", lambda: m.table("b_u"), lam_i=lam_i, lam_u=lam_u)
         return EffectModel(mu, [(["item_id"], "b_i", b_i), (["user_id"], "b_u", b_u)])
+
+
+class LatestHeldOut(RatingData):
+    """The same tables with each user's latest rating as ``validation`` and all others as ``train``.
+
+    What is fitted on these splits is stored apart from what the random draw gives.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.history = RatingData(spark, folder)
+        self.ws = Workspace(spark, self.ws.inputs, f"{checkpoint_root(spark)}/halfstar-tables/latest-held-out")
+
+    def valid(self) -> DataFrame:
+        return self.history.valid()
+
+    def nested(self) -> DataFrame:
+        def build():
+            split = F.when(F.col("split") == "dev", "train").otherwise(F.col("split"))
+            return latest_holdout(self.valid()).withColumn("split", split)
+        return self.ws.table("split", build)

@@ -16,7 +16,7 @@ from halfstar.operators.metrics import rmse_col, scored_counts
 from halfstar.operators.splits import draw_holdout, latest_holdout, repair_holdout
 from halfstar.operators.tuning import cv_curve, fold_sums, grid, select_lambda as select_lambda_op
 from halfstar.plans.common_sql import VALID_CTE
-from halfstar.plans.context import SEED, SPLIT_P, RatingData
+from halfstar.plans.context import SEED, SPLIT_P, LatestHeldOut, RatingData
 
 ITEM_GRID = grid(1.5, 3.0, 0.25)
 USER_GRID = grid(4.5, 5.5, 0.25)
@@ -87,6 +87,21 @@ def _draw_sql(salt: str, source: str) -> str:
                 FROM {source}) q) x) s"""
 
 
+# Folds of the train rows and the rows that each fold can score.
+_FOLDS_CTE = """train AS (SELECT user_id, item_id, rating FROM nested WHERE split = 'train'),
+test AS (SELECT user_id, item_id, rating FROM nested WHERE split = 'test'),
+validation AS (SELECT user_id, item_id, rating FROM nested WHERE split = 'validation'),
+folds AS (
+  SELECT user_id, item_id, rating, CAST((rk - 1) % 3 + 1 AS INTEGER) AS fold FROM (
+    SELECT t.*, row_number() OVER (ORDER BY md5(concat('fold', ':', '1', ':', user_id, ':', item_id)),
+                                   user_id, item_id) AS rk
+    FROM train t) f),
+scoring AS (
+  SELECT f.* FROM folds f
+  WHERE EXISTS (SELECT 1 FROM folds g WHERE g.user_id = f.user_id AND g.fold <> f.fold)
+    AND EXISTS (SELECT 1 FROM folds g WHERE g.item_id = f.item_id AND g.fold <> f.fold)),
+mu_train AS (SELECT avg(rating) AS mu FROM train)"""
+
 # Holdout, nested split and folds, stated directly with full-table windows.
 SPLITS_CTE = f"""{VALID_CTE},
 outer_draw AS ({_draw_sql('outer', 'valid')}),
@@ -107,28 +122,17 @@ nested AS (
   FROM inner_draw
   UNION ALL
   SELECT * FROM outer_split WHERE split = 'validation'),
-train AS (SELECT user_id, item_id, rating FROM nested WHERE split = 'train'),
-test AS (SELECT user_id, item_id, rating FROM nested WHERE split = 'test'),
-validation AS (SELECT user_id, item_id, rating FROM nested WHERE split = 'validation'),
-folds AS (
-  SELECT user_id, item_id, rating, CAST((rk - 1) % 3 + 1 AS INTEGER) AS fold FROM (
-    SELECT t.*, row_number() OVER (ORDER BY md5(concat('fold', ':', '1', ':', user_id, ':', item_id)),
-                                   user_id, item_id) AS rk
-    FROM train t) f),
-scoring AS (
-  SELECT f.* FROM folds f
-  WHERE EXISTS (SELECT 1 FROM folds g WHERE g.user_id = f.user_id AND g.fold <> f.fold)
-    AND EXISTS (SELECT 1 FROM folds g WHERE g.item_id = f.item_id AND g.fold <> f.fold)),
-mu_train AS (SELECT avg(rating) AS mu FROM train)"""
+{_FOLDS_CTE}"""
 
 HOLDOUT_SPLIT_SQL = f"WITH {SPLITS_CTE} SELECT * FROM outer_split"
-HOLDOUT_SPLIT_BY_TIME_SQL = f"""WITH {VALID_CTE},
+_TIME_SPLIT_CTE = f"""{VALID_CTE},
 r AS (SELECT v.*, row_number() OVER (PARTITION BY user_id ORDER BY ts IS NOT NULL DESC, ts DESC, item_id DESC) AS rk,
              count(*) OVER (PARTITION BY user_id) AS n FROM valid v),
 h AS (SELECT *, rk = 1 AND n >= 2 AS held FROM r),
-io AS (SELECT item_id, bool_or(NOT held) AS item_outside FROM h GROUP BY item_id)
-SELECT user_id, item_id, rating, ts, CASE WHEN held AND item_outside THEN 'validation' ELSE 'dev' END AS split
-FROM h JOIN io USING (item_id)"""
+io AS (SELECT item_id, bool_or(NOT held) AS item_outside FROM h GROUP BY item_id),
+by_time AS (SELECT user_id, item_id, rating, ts, CASE WHEN held AND item_outside THEN 'validation' ELSE 'dev' END AS split
+            FROM h JOIN io USING (item_id))"""
+HOLDOUT_SPLIT_BY_TIME_SQL = f"WITH {_TIME_SPLIT_CTE} SELECT * FROM by_time"
 
 STRATIFIED_SPLIT_SQL = f"WITH {SPLITS_CTE} SELECT user_id, item_id, rating, ts, held FROM outer_draw"
 HOLDOUT_REPAIR_SQL = f"""WITH {SPLITS_CTE}
@@ -228,8 +232,7 @@ def tune_lambdas(spark: SparkSession, folder: str) -> DataFrame:
 _ITEM_GRID_SQL = "[" + ", ".join(repr(x) for x in ITEM_GRID) + "]"
 _USER_GRID_SQL = "[" + ", ".join(repr(x) for x in USER_GRID) + "]"
 
-TUNING_CTE = f"""{SPLITS_CTE},
-fl AS (SELECT DISTINCT fold FROM folds),
+_TUNED_CTE = f"""fl AS (SELECT DISTINCT fold FROM folds),
 li_grid AS (SELECT CAST(unnest({_ITEM_GRID_SQL}) AS DOUBLE) AS "lambda"),
 oof_bi AS (
   SELECT fl.fold, l."lambda", g.item_id, sum(g.rating - m.mu) / (count(*) + l."lambda") AS b_i
@@ -256,6 +259,10 @@ user_best AS (SELECT fold, first("lambda" ORDER BY rmse, "lambda") AS best_lambd
 lu AS (SELECT avg(best_lambda) AS lu FROM user_best),
 bu_t AS (SELECT t.user_id, sum(t.rating - mu - b.b_i) / (count(*) + lu) AS b_u
          FROM train t JOIN bi_t b USING (item_id), mu_train, lu GROUP BY t.user_id, lu)"""
+TUNING_CTE = f"{SPLITS_CTE}, {_TUNED_CTE}"
+TIME_TUNING_CTE = f"""{_TIME_SPLIT_CTE},
+nested AS (SELECT * REPLACE (CASE split WHEN 'dev' THEN 'train' ELSE split END AS split) FROM by_time),
+{_FOLDS_CTE}, {_TUNED_CTE}"""
 
 CV_ITEM_CURVE_SQL = f"WITH {TUNING_CTE} SELECT * FROM item_curve"
 _GENRE_GRID_SQL = "[" + ", ".join(repr(x) for x in GENRE_GRID) + "]"
@@ -346,10 +353,8 @@ UNION ALL SELECT 5, '{METHODS[4]}', sqrt(avg(power(p5 - rating, 2))), count(p5),
 """
 
 
-def validation_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """Error, snapped error and exact-hit accuracy of the tuned regularized
-    model on the validation rows; the scored rows are written for reuse."""
-    d = RatingData(spark, folder)
+def _scorecard(d: RatingData) -> DataFrame:
+    """Measures of the tuned regularized model on the validation rows of ``d``; the scored rows are written for reuse."""
     reg = regularized_train_model(d)
     val = d.split("validation").select("user_id", "item_id", "rating", "ts")
     scored = d.ws.table("validation_scored",
@@ -365,16 +370,32 @@ def validation_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-VALIDATION_SCORECARD_SQL = f"""WITH {TUNING_CTE},
-sv AS (
+def validation_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Error, snapped error and exact-hit accuracy of the tuned regularized
+    model on the validation rows."""
+    return _scorecard(RatingData(spark, folder))
+
+
+def time_holdout_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """The same measures where each user's latest rating is held out, with the
+    strengths tuned on the other ratings: the error to expect on what users
+    rate next, beside that of a random draw."""
+    d = LatestHeldOut(spark, folder)
+    li, lu = tuned(d)
+    return _scorecard(d).select("*", F.lit(li).alias("lambda_item"), F.lit(lu).alias("lambda_user"))
+
+
+_SCORECARD_CTE = """sv AS (
   SELECT s.rating, m.mu + b1.b_i + u1.b_u AS pred
   FROM validation s CROSS JOIN mu_train m
   LEFT JOIN bi_t b1 ON b1.item_id = s.item_id LEFT JOIN bu_t u1 ON u1.user_id = s.user_id),
 sn AS (SELECT *, CASE WHEN round_even(pred / 0.5, 0) * 0.5 <= 0.5 THEN 0.5
                       WHEN round_even(pred / 0.5, 0) * 0.5 >= 5 THEN 5.0
-                      ELSE round_even(pred / 0.5, 0) * 0.5 END AS snapped FROM sv)
-SELECT sqrt(avg(power(pred - rating, 2))) AS rmse, sqrt(avg(power(snapped - rating, 2))) AS rmse_snapped,
+                      ELSE round_even(pred / 0.5, 0) * 0.5 END AS snapped FROM sv)"""
+_SCORECARD_MEASURES = """sqrt(avg(power(pred - rating, 2))) AS rmse, sqrt(avg(power(snapped - rating, 2))) AS rmse_snapped,
        avg(CASE WHEN snapped IS NULL THEN NULL WHEN snapped = rating THEN 1.0 ELSE 0.0 END) AS accuracy,
-       count(pred) AS n_scored, count(*) - count(pred) AS n_unscored, min(pred) AS min_pred, max(pred) AS max_pred
-FROM sn
-"""
+       count(pred) AS n_scored, count(*) - count(pred) AS n_unscored, min(pred) AS min_pred, max(pred) AS max_pred"""
+
+VALIDATION_SCORECARD_SQL = f"WITH {TUNING_CTE}, {_SCORECARD_CTE} SELECT {_SCORECARD_MEASURES} FROM sn"
+TIME_HOLDOUT_SCORECARD_SQL = f"""WITH {TIME_TUNING_CTE}, {_SCORECARD_CTE}
+SELECT {_SCORECARD_MEASURES}, (SELECT li FROM li) AS lambda_item, (SELECT lu FROM lu) AS lambda_user FROM sn"""

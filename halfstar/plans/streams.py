@@ -34,7 +34,7 @@ STREAMING_RATING_INGEST_SQL = f"WITH {NEW_ROWS_CTE} SELECT * FROM new_rows"
 def streaming_item_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per-film count and mean of valid ratings, maintained over the rating log read as a stream."""
     source = table_path(folder, "ratings")
-    base = _folder(spark, "item_stats", source)
+    base = _folder(spark, "film_stats", source)
     return run_item_stats_stream(spark, source, base, f"{base}/checkpoint")
 
 

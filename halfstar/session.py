@@ -73,6 +73,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself made in this run."""
+    fs, hpath = _jfs(spark, path)
+    fs.delete(hpath, True)
+
+
 def input_fingerprint(spark: SparkSession, paths: Iterable[str]) -> list:
     """Number and total size of the files under each path, and when the path last changed; a few calls for any number of files."""
     out = []
@@ -103,6 +109,18 @@ def _rename_new(spark: SparkSession, source: str, target: str) -> bool:
         raise
 
 
+def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -> bool:
+    """Write ``df`` under a name of its own, then give it its final name, so
+    ``path`` never holds half a table.  False if ``path`` was there already,
+    which is then left as it is."""
+    own = f"{path}-{uuid.uuid4().hex}"
+    w = df.write
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(own)
+    return _rename_new(df.sparkSession, own, path)
+
+
 class Workspace:
     """Named derived tables stored as Parquet under one folder.
 
@@ -132,17 +150,8 @@ class Workspace:
         return self.spark.read.parquet(self.path(name, **params))
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None, **params) -> DataFrame:
-        """Write ``df`` under a name of its own, give it its final name and read it back.
-
-        Where another job has finished the same table meanwhile, that one is read.
-        """
-        path = self.path(name, **params)
-        own = f"{path}-{uuid.uuid4().hex}"
-        w = df.write
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(own)
-        _rename_new(self.spark, own, path)
+        """Write ``df`` and read it back.  Where another job has finished the same table meanwhile, that one is read."""
+        write_new(df, self.path(name, **params), partition_by)
         return self.read(name, **params)
 
     def table(self, name: str, build: Callable[[], DataFrame], partition_by: list[str] | None = None,

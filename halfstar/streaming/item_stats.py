@@ -1,86 +1,69 @@
 """Per-film rating counts and means kept current over a streamed rating log.
 
-A later re-rating replaces the earlier one and exact repeats count once, so
-the stream keeps, per (user, film), the current valid rating in Spark's
-state store (``applyInPandasWithState``).  When a pair's current rating
-changes, the state function emits a retraction of the old rating and an
-insertion of the new one.  Each micro-batch sums those deltas per film (a
-small table) and merges them into the film statistics, written as a new
-version named by the batch id: a re-run batch rewrites the same version from
-the same predecessor, so a restart never counts a row twice.  Late rows need
-no watermark: the latest-ts rule decides, whatever the arrival order.
+A later re-rating replaces the earlier one and exact repeats count once.  Each
+micro-batch is reduced to one valid rating per (user, film) and added to a
+stored table of received ratings.  Joined to what earlier batches stored for
+the same pairs, it gives the change of each film's count and sum, and these
+changes give the next version of the film statistics.
+
+Both tables are written once per batch under the batch's number, so a batch
+that runs again after a restart counts no row twice.  Late rows need no
+watermark: the latest-ts rule decides, whatever the arrival order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from halfstar.functions import on_scale
-from halfstar.session import list_names, path_exists
-from halfstar.streaming.files import FILES_PER_BATCH, file_stream
+from halfstar.operators.cleaning import KEYS, clean_ratings, latest_key
+from halfstar.session import list_names, path_exists, remove_folder, write_new
 from halfstar.sources import RATINGS_SCHEMA
+from halfstar.streaming.files import FILES_PER_BATCH, file_stream
 
-DELTA_SCHEMA = "item_id long, dn long, ds double"
-STATE_SCHEMA = "has_ts boolean, ts0 long, rating double"
 STATS_SCHEMA = "item_id long, n long, s double"
 
 
-def _latest(pdf: pd.DataFrame) -> tuple[bool, int, float]:
-    """The row that wins under the latest-ts rule: (has ts, ts, rating), largest."""
-    ts = pdf["ts"]
-    h = ts.notna().to_numpy()
-    t = ts.fillna(0).to_numpy(dtype="int64")
-    r = pdf["rating"].to_numpy(dtype="float64")
-    i = np.lexsort((r, t, h))[-1]
-    return bool(h[i]), int(t[i]), float(r[i])
-
-
-def current_rating_deltas(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit (film, -1, -old) and (film, +1, +new) when the pair's current rating changes."""
-    item_id = int(key[1])
-    old = state.get if state.exists else None
-    best = old
-    for pdf in pdfs:
-        cand = _latest(pdf)
-        if best is None or cand > tuple(best):
-            best = cand
-    if best is None or (old is not None and tuple(best) == tuple(old)):
-        return
-    rows = []
-    if old is not None:
-        rows.append((item_id, -1, -float(old[2])))
-    rows.append((item_id, 1, float(best[2])))
-    state.update(best)
-    yield pd.DataFrame(rows, columns=["item_id", "dn", "ds"])
-
-
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    out = []
-    for name in list_names(spark, root):
-        if name.startswith("v=") and path_exists(spark, f"{root}/{name}/_SUCCESS"):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def _merge_batch(spark: SparkSession, root: str):
-    def merge(deltas: DataFrame, batch_id: int) -> None:
-        prior = [v for v in _versions(spark, root) if v < batch_id]
-        d = deltas.groupBy("item_id").agg(F.sum("dn").alias("dn"), F.sum("ds").alias("ds"))
-        if prior:
-            base = spark.read.parquet(f"{root}/v={prior[-1]}")
-        else:
-            base = spark.createDataFrame([], STATS_SCHEMA)
-        merged = base.join(d, "item_id", "full_outer").select(
-            "item_id",
-            (F.coalesce("n", F.lit(0)) + F.coalesce("dn", F.lit(0))).alias("n"),
-            (F.coalesce("s", F.lit(0.0)) + F.coalesce("ds", F.lit(0.0))).alias("s"))
-        merged.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+def _batches(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the batches whose table under ``root`` is complete."""
+    names = [n[2:] for n in list_names(spark, root) if n.startswith("v=")]
+    return sorted(int(n) for n in names if n.isdigit() and path_exists(spark, f"{root}/v={n}/_SUCCESS"))
+
+
+def stat_changes(received: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per film: by how much ``received`` changes the number ``n`` and the sum ``s`` of current ratings.
+
+    ``received`` has one row per (user, film), ``earlier`` any number.
+    """
+    before = earlier.join(received.select(*KEYS), KEYS, "left_semi")
+    rows = received.withColumn("new", F.lit(True)).unionByName(before.withColumn("new", F.lit(False)))
+    pairs = rows.groupBy(*KEYS).agg(F.max(latest_key()).alias("now"), F.max(F.when(~F.col("new"), latest_key())).alias("old"))
+    return pairs.groupBy("item_id").agg(
+        F.count_if(F.col("old").isNull()).alias("n"),
+        F.sum(F.col("now.r") - F.coalesce(F.col("old.r"), F.lit(0.0))).alias("s"))
+
+
+def _merge_batch(spark: SparkSession, root: str) -> Callable[[DataFrame, int], None]:
+    made: list[str] = []
+
+    def merge(batch: DataFrame, number: int) -> None:
+        write_new(clean_ratings(batch), f"{root}/ratings/v={number}")
+        received = spark.read.schema(RATINGS_SCHEMA).parquet(f"{root}/ratings/v={number}")
+        past = [f"{root}/ratings/v={v}" for v in _batches(spark, f"{root}/ratings") if v < number]
+        earlier = spark.read.schema(RATINGS_SCHEMA).parquet(*past) if past else received.limit(0)
+        stats = stat_changes(received, earlier)
+        versions = [v for v in _batches(spark, f"{root}/stats") if v < number]
+        if versions:
+            stats = spark.read.schema(STATS_SCHEMA).parquet(f"{root}/stats/v={versions[-1]}").unionByName(stats)
+        path = f"{root}/stats/v={number}"
+        if write_new(stats.groupBy("item_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s")), path):
+            # The versions that this run made before are of no more use.
+            while made:
+                remove_folder(spark, made.pop())
+            made.append(path)
+
     return merge
 
 
@@ -88,18 +71,15 @@ def run_item_stats_stream(spark: SparkSession, source: str, root: str, checkpoin
                           files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Process everything available now; return ``item_id, n, mean_rating``."""
     stream = file_stream(spark, RATINGS_SCHEMA, source, files_per_batch)
-    valid = stream.where(on_scale("rating")).select("user_id", "item_id", "rating", "ts")
-    deltas = valid.groupBy("user_id", "item_id").applyInPandasWithState(
-        current_rating_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    q = (deltas.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
-         .foreachBatch(_merge_batch(spark, f"{root}/stats")).trigger(availableNow=True).start())
+    q = (stream.writeStream.option("checkpointLocation", checkpoint)
+         .foreachBatch(_merge_batch(spark, root)).trigger(availableNow=True).start())
     q.awaitTermination()
     return latest_item_stats(spark, f"{root}/stats")
 
 
 def latest_item_stats(spark: SparkSession, stats_root: str) -> DataFrame:
-    versions = _versions(spark, stats_root)
+    versions = _batches(spark, stats_root)
     if not versions:
         return spark.createDataFrame([], "item_id long, n long, mean_rating double")
-    st = spark.read.parquet(f"{stats_root}/v={versions[-1]}")
-    return st.where(F.col("n") > 0).select("item_id", "n", (F.col("s") / F.col("n")).alias("mean_rating"))
+    st = spark.read.schema(STATS_SCHEMA).parquet(f"{stats_root}/v={versions[-1]}")
+    return st.select("item_id", "n", (F.col("s") / F.col("n")).alias("mean_rating"))
