@@ -94,13 +94,20 @@ def phone(text: str, permute: Permuter) -> str | None:
     lead = country.group() if country else ""
     digits = re.sub(r"\D", "", text[len(lead):])
     if lead in ("", "+1"):
-        if len(digits) != 10 or digits[0] in "01" or digits[3] in "01":
-            return None
-        return lead + _with_digits(text[len(lead):], _north_american(digits, permute))
+        return lead + _with_digits(text[len(lead):], _ten_digits(digits, permute)) if len(digits) == 10 else None
     return lead + _with_digits(text[len(lead):], permute.characters(digits, "phone")) if 7 <= len(digits) <= 12 else None
 
 
-def _north_american(digits: str, permute: Permuter) -> str:
+def _ten_digits(digits: str, permute: Permuter) -> str:
+    """Numbers whose area code and exchange start with 2 to 9, as real ones do, are permuted among themselves, and so are the others."""
+    def real(number: str) -> bool:
+        return number[0] > "1" and number[3] > "1"
+
+    if not real(digits):
+        digits = permute.characters(digits, "phone")
+        while real(digits):
+            digits = permute.characters(digits, "phone")
+        return digits
     a, b, c = permute.fields([(int(digits[:3]), 200, 999), (int(digits[3:6]), 200, 999), (int(digits[6:]), 0, 9999)], "phone")
     return f"{a}{b}{c:04d}"
 
@@ -197,8 +204,9 @@ def replace_private_data(docs: DataFrame, key: str, text_col: str = "text") -> D
     """Replace e-mail names, card, account, phone and social security numbers, addresses, dates and secrets in whole texts.
 
     Numbers and dates are replaced only if they are valid: check digits, ranges and the calendar must be right, and are
-    right in the pseudonym. A keyed Feistel network permutes the values of each format, so equal values have equal
-    pseudonyms in all documents and different values have different ones. Whoever has ``key`` can undo it.
+    right in the pseudonym. Phone numbers are replaced whatever their digits are. A keyed Feistel network permutes the
+    values of each format, so equal values have equal pseudonyms in all documents and different values have different
+    ones. Whoever has ``key`` can undo it.
 
     Returns the columns of ``docs`` with the text replaced and ``replaced``, the number of values by kind, in place of
     a column of that name. Null texts stay null, with nothing replaced; an empty table gives an empty result.

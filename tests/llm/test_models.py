@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -73,6 +74,13 @@ def test_pseudonyms(spark, docs, odd_rows):
     assert replace_private_data(docs([]), "key").count() == 0
 
 
+@pytest.mark.parametrize("number", ["+1 (132) 555-1352", "(017) 555-7713", "212-155-0100", "000.000.0000"])
+def test_phone_numbers_of_any_digits(number):
+    new, counts = pseudonymise(f"call {number} now", Permuter(b"key"))
+    assert counts == {"phone": 1} and number not in new
+    assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"call {number} now")
+
+
 def test_next_row(spark, docs):
     rows = [(k, f"t{k}") for k in random.Random(3).sample(range(1000), 50)]
     got = {r.doc_id: r.next_text for r in with_next(docs(rows), "doc_id", ["text"]).collect()}
