@@ -13,6 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+# Written without separators, a number shows only by this list where its country code ends.
+COUNTRY_CODE = re.compile(r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
+# How long the account numbers of each country are; it shows where one in groups ends.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
 
@@ -89,13 +97,12 @@ def address(text: str, permute: Permuter) -> str | None:
 
 
 def phone(text: str, permute: Permuter) -> str | None:
-    """A North American number, or one with a country code, which stays."""
-    country = re.match(r"\+\d{1,3}(?=[ .-]|\()", text)
+    """A number of ten digits, or one with a country code, which stays. Separators don't count."""
+    country = COUNTRY_CODE.match(text)
     lead = country.group() if country else ""
     digits = re.sub(r"\D", "", text[len(lead):])
-    if lead in ("", "+1"):
-        return lead + _with_digits(text[len(lead):], _ten_digits(digits, permute)) if len(digits) == 10 else None
-    return lead + _with_digits(text[len(lead):], permute.characters(digits, "phone")) if 7 <= len(digits) <= 12 else None
+    new = _ten_digits(digits, permute) if lead in ("", "+1") and len(digits) == 10 else permute.characters(digits, "phone")
+    return lead + _with_digits(text[len(lead):], new)
 
 
 def _ten_digits(digits: str, permute: Permuter) -> str:
@@ -125,12 +132,19 @@ def _iban_check(country: str, account: str) -> int:
 
 
 def iban(text: str, permute: Permuter) -> str | None:
-    """A bank account number with right check digits; country and check digits stay right."""
-    country, check, account = text[:2], text[2:4], text[4:]
-    if _iban_check(country, account) != int(check):
-        return None
-    account = permute.characters(account, "iban" + country)
-    return f"{country}{_iban_check(country, account):02d}{account}"
+    """A bank account number with right check digits, in one piece or in groups; country and check digits stay right.
+
+    Words or numbers after the last group can look like more groups. They are left out of what is returned.
+    """
+    while len(plain := text.replace(" ", "")) >= 15:
+        country, check, account = plain[:2], plain[2:4], plain[4:]
+        ends = " " not in text or len(plain) == IBAN_LENGTHS.get(country, len(plain))
+        if ends and _iban_check(country, account) == int(check):
+            account = permute.characters(account, "iban" + country)
+            new = iter(f"{country}{_iban_check(country, account):02d}{account}")
+            return "".join(c if c == " " else next(new) for c in text)
+        text = text.rpartition(" ")[0]
+    return None
 
 
 def date(text: str, permute: Permuter) -> str | None:
@@ -161,13 +175,15 @@ def secret(text: str, permute: Permuter) -> str | None:
 
 # Longer formats stand before those that could match a part of them.
 NUMBERS: list[tuple[str, str, Callable[[str, Permuter], str | None]]] = [
-    ("iban", r"\b[A-Z]{2}\d{2}[A-Z0-9]{11,30}\b", iban),
+    ("iban", r"\b[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b", iban),
     ("secret", r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b", lambda t, p: t[:4] + secret(t[4:], p)),
     ("address", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", address),
     ("date", r"(?<![\d/.-])(?:\d{4}([/-])\d\d\1\d\d|\d\d([/.-])\d\d\2\d{4})(?![/-]?\d)", date),
     ("ssn", r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])", social_security),
     ("card", r"(?<![\d+-])\d(?:[ -]?\d){12,18}(?![ -]?\d)", card),
-    ("phone", r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|(?<![\w+])\+\d{2,3}(?:[ .-]\d{2,4}){2,5}(?!\d)", phone),
+    ("phone", r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)", phone),
+    ("phone", r"(?<![\w+])\+(?:\d{8,15}|\d(?:[ .-]?\d){7,14})(?!\d)", phone),
+    ("phone", r"(?<![\w+])(?<!\d[.,/-])\d{10}(?!\w|[.,/-]\d)", phone),
 ]
 NAMED_SECRET = re.compile(r"(\b(?:password|passwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?)([A-Za-z0-9_/+-]{8,})", re.I)
 EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}\b")
@@ -190,8 +206,12 @@ def pseudonymise(text: str, permute: Permuter) -> tuple[str, dict[str, int]]:
             if re.search(r"\d", m.group(2)):
                 take("secret", *m.span(2), secret(m.group(2), permute))
         for kind, pattern, change in FINDERS:
-            for m in pattern.finditer(text):
-                take(kind, *m.span(), change(m.group(), permute))
+            m = pattern.search(text)
+            while m:
+                new = change(m.group(), permute)
+                end = m.end() if new is None else m.start() + len(new)
+                take(kind, m.start(), end, new)
+                m = pattern.search(text, end)
     out, at, counts = [], 0, {}
     for start, end, new, kind in sorted(spans):
         out += [text[at:start], new]

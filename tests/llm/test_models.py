@@ -81,6 +81,29 @@ def test_phone_numbers_of_any_digits(number):
     assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"call {number} now")
 
 
+@pytest.mark.parametrize("kind, solid, grouped, after", [
+    ("iban", "DE89370400440532013000", "DE89 3704 0044 0532 0130 00", ""),
+    ("iban", "AT611904300234573201", "AT61 1904 3002 3457 3201", " BANK 2020 NOW"),
+    ("phone", "+4915112345678", "+49 151 12345678", " or"),
+    ("phone", "+19885552485", "+1 (988) 555-2485", " or"),
+    ("phone", "9885552485", "(988) 555-2485", "."),
+])
+def test_numbers_in_one_piece_and_in_groups(kind, solid, grouped, after):
+    permute = Permuter(b"key")
+    new, counts = pseudonymise(f"Use {grouped}{after}", permute)
+    assert counts == {kind: 1} and grouped not in new and new.endswith(after) and len(new) == len(f"Use {grouped}{after}")
+    plain, counts = pseudonymise(solid, permute)
+    assert counts == {kind: 1} and plain != solid
+    assert re.sub(r"[^\w+]", "", new.removeprefix("Use ").removesuffix(after)) == plain
+    both, counts = pseudonymise(f"{grouped} {grouped}", permute)
+    assert counts == {kind: 2} and grouped not in both
+
+
+@pytest.mark.parametrize("text", ["0.9885552485", "x9885552485", "98855524851234567", "DE88 3704 0044 0532 0130 00", "+123 and 12"])
+def test_other_numbers_stay(text):
+    assert pseudonymise(text, Permuter(b"key")) == (text, {})
+
+
 def test_next_row(spark, docs):
     rows = [(k, f"t{k}") for k in random.Random(3).sample(range(1000), 50)]
     got = {r.doc_id: r.next_text for r in with_next(docs(rows), "doc_id", ["text"]).collect()}
