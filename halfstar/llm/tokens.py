@@ -15,12 +15,12 @@ CACHED_PIECES = 700_000
 
 
 class TextEncoder:
-    """Ids by a tokenizer of the tokenizers library, without special tokens, as little-endian bytes.
+    """Ids by a tokenizer of the tokenizers library, which adds no special tokens, as little-endian bytes.
 
     Tokenizers that split texts before white space, as byte-level and word-end BPE do, give a text the ids of its
     pieces, where a piece is a run of blanks and line feeds with the word after it. A piece is encoded once and
     remembered. Beyond ``CACHED_PIECES`` pieces no more are remembered, which only costs time. Texts with control
-    characters or white space of other kinds are encoded in one go.
+    characters, white space of other kinds or a special token written out, which gets its own id, are encoded in one go.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int | None = 0):
@@ -28,11 +28,11 @@ class TextEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         # Whole texts go through the tokenizer as it is, pieces are normalised many at a time.
         self.normalizer = self.tokenizer.normalizer
         self.bare = Tokenizer.from_str(tokenizer_json)
-        self.bare.encode_special_tokens = True
+        self.bare.encode_special_tokens = True  # what only normalising turns into a special token is none
         if self.normalizer:
             self.bare.normalizer = normalizers.Sequence([])
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2 ** 16 else "<u4")
@@ -57,7 +57,7 @@ class TextEncoder:
     def encode(self, text: str | None) -> bytes:
         """The ids of one text and the end id; a null text counts as empty."""
         text = text or ""
-        if not text.replace("\n", "").isprintable():
+        if not text.replace("\n", "").isprintable() or any(t in text for t in self.added):
             return self._ids([text])[0] + self.end
         # Where every gap is one blank or one line feed, cutting at blanks is faster; the blank is left out of the keys.
         pieces = (" " + text).replace("\n", " \n").split(" ")[1:]

@@ -12,13 +12,13 @@ from halfstar.llm.frames import read_frames, read_tokens, write_tokens
 from halfstar.llm.packing import best_fit, cut_documents, pack
 from halfstar.llm.tokens import TextEncoder
 
-TEXTS = ["", " ", "\n", "a\nb", "\n\na  b \n", "don't you's 12a3", "a\tb c", "İstanbul ΟΔΟΣ é a ̈b", "x\x1cy z", "<|endoftext|> ok", "a b " * 50]
+TEXTS = ["", " ", "\n", "a\nb", "\n\na  b \n", "don't you's 12a3", "a\tb c", "İstanbul ΟΔΟΣ é a ̈b", "x\x1cy z", "<|endoftext|> ok", "a b " * 50,
+         "one <|endoftext|> two", "a<|startoftext|>b  <|endoftext|>\nc", "one <|EndOfText|> two", "<|ENDOFTEXT|>"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_give_the_ids_of_whole_texts(tokenizer_json, name):
     plain = Tokenizer.from_str(tokenizer_json(name))
-    plain.encode_special_tokens = True
     encoder = TextEncoder(tokenizer_json(name))
     for text in TEXTS * 2:
         want = plain.encode(text, add_special_tokens=False).ids + [0]
