@@ -23,6 +23,19 @@ def _shingles(words: str, size: int) -> Column:
     return F.array_distinct(F.when(F.size(w) >= size, runs).otherwise(F.array(F.array_join(w, " "))))
 
 
+def _find_short_items(rows: DataFrame, tests: DataFrame) -> DataFrame | None:
+    """Pairs of a document and an item whose words stand in the document in a row; None if there are no items."""
+    lengths = tests.groupBy(F.size("words").alias("n")).count().collect()  # fewer rows than a shingle has words
+    if not lengths:
+        return None
+    wanted = tests.select("item", F.array_join("words", " ").alias("run"))
+    if sum(r["count"] for r in lengths) <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+    runs = (rows.select("id", _words("text").alias("words"))
+            .select("id", F.explode(F.array_distinct(F.concat(*[_shingles("words", r.n) for r in lengths]))).alias("run")))
+    return runs.join(wanted, "run").select(F.col("id").alias("doc_id"), F.col("item").alias("item_id")).distinct()
+
+
 def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, shingle: int = 5, id_col: str = "doc_id",
                text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Pairs of a document and an item of which the document holds at least ``threshold`` of the word shingles.
@@ -33,12 +46,15 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, shingl
     What is found is verified on the shingles themselves.
 
     Returns ``doc_id``, ``item_id`` and ``containment``, one row for each pair. Case and punctuation don't count. An
-    item of fewer than ``shingle`` words matches only a document of exactly these words. Null and empty texts match
-    nothing, repeated rows count once, and an empty table on either side gives an empty result.
+    item of fewer than ``shingle`` words is found wherever a document has all its words in a row, so a single common
+    word matches many documents. Null and empty texts match nothing, repeated rows count once, and an empty table on
+    either side gives an empty result.
     """
     rows = keyed(docs, id_col, text_col).select("id", "text_hash", "text")
     tests = (items.select(F.col(item_col).alias("item"), F.coalesce(F.col(item_text_col), F.lit("")).alias("text"))
-             .withColumn("words", _words("text")).where(F.size("words") > 0)
+             .withColumn("words", _words("text")).where(F.size("words") > 0))
+    short = _find_short_items(rows, tests.where(F.size("words") < shingle))
+    tests = (tests.where(F.size("words") >= shingle)
              .withColumn("hashes", F.sort_array(F.array_distinct(shingle_hashes("words", shingle)))))
     size = F.size("hashes")
     lacking = F.floor(size * (1 - threshold) + 1e-9).cast("int")
@@ -62,9 +78,10 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, shingl
              .select("id", F.explode("items").alias("item"), _shingles("words", shingle).alias("shingles")))
     exact = tests.select("item", _shingles("words", shingle).alias("wanted"))
     share = F.size(F.array_intersect("wanted", "shingles")) / F.size("wanted")
-    return (pairs.join(exact, "item").select(F.col("id").alias("doc_id"), F.col("item").alias("item_id"), share.alias("containment"))
+    long = (pairs.join(exact, "item").select(F.col("id").alias("doc_id"), F.col("item").alias("item_id"), share.alias("containment"))
             .where(F.col("containment") >= threshold - 1e-9)
             .groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment")))
+    return long if short is None else long.unionByName(short.withColumn("containment", F.lit(1.0)))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:

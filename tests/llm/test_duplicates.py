@@ -97,6 +97,16 @@ def test_benchmark_items(spark, docs, odd_rows):
     assert find_items(docs(rows), tests.limit(0)).count() == 0
 
 
+def test_short_items_inside_documents(spark, docs, odd_rows):
+    rows = odd_rows + [(70, "One two, THREE four five six seven"), (71, "two one"), (72, "one two"), (73, "stone two three")]
+    items = [(1, "two three"), (2, "one"), (3, "three four five six"), (4, "six five"), (5, "One, two!"), (6, ""), (7, None),
+             (8, "one two three four five")]
+    tests = spark.createDataFrame(items, "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id, r.containment) for r in find_items(docs(rows), tests).collect())
+    assert found == [(70, 1, 1.0), (70, 2, 1.0), (70, 3, 1.0), (70, 5, 1.0), (70, 8, 1.0), (71, 2, 1.0), (72, 2, 1.0), (72, 5, 1.0), (73, 1, 1.0)]
+    assert drop_contaminated(docs(rows), tests).count() == len(odd_rows)
+
+
 def test_fingerprints_estimate_likeness(spark, docs, odd_rows):
     words = [f"u{k}" for k in range(1000)]
     rows = odd_rows + [(30, " ".join(words)), (31, " ".join(words[:500] + [f"v{k}" for k in range(500)]))]
