@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Bump when the meaning of any derived table changes, so stale tables are not reused.
 TABLE_FORMAT_VERSION = "2"
@@ -80,13 +81,13 @@ def remove_folder(spark: SparkSession, path: str) -> None:
 
 
 def input_fingerprint(spark: SparkSession, paths: Iterable[str]) -> list:
-    """Number and total size of the files under each path, and when the path last changed; a few calls for any number of files."""
+    """Number of files under each path and a checksum of their names, sizes and times, summed by Spark without reading the files."""
     out = []
     for p in paths:
-        fs, hpath = _jfs(spark, p)
-        if fs.exists(hpath):
-            total = fs.getContentSummary(hpath)
-            out.append([p, int(total.getFileCount()), int(total.getLength()), int(fs.getFileStatus(hpath).getModificationTime())])
+        if path_exists(spark, p):
+            files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(p)
+            each = F.xxhash64("path", "length", "modificationTime")
+            out.append([p, *files.agg(F.count("path"), F.bit_xor(each)).first()])
         else:
             out.append([p, None])
     return out

@@ -1,5 +1,7 @@
 """Parsing at line ends, ties among recommended films, time zones and reuse of stored tables."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import Row
@@ -104,3 +106,16 @@ def test_estimates_keep_their_bounds(spark, small):
 def test_accepted_and_rejected_lines_add_up(spark, odd):
     d = RatingData(spark, odd)
     assert d.new_rows().count() + rating_line_quarantine(spark, odd).count() == d.rating_lines().count()
+
+
+def test_tables_follow_files_in_subfolders(spark, tmp_path):
+    """A file replaced by one of equal length in a partition leaves the top folder as it was."""
+    part = tmp_path / "year=2000" / "part.parquet"
+    part.parent.mkdir()
+    part.write_bytes(b"old")
+    os.utime(part, (1_000_000, 1_000_000))
+    before = Workspace(spark, [str(tmp_path)]).root
+    assert Workspace(spark, [str(tmp_path)]).root == before
+    part.write_bytes(b"new")
+    assert Workspace(spark, [str(tmp_path)]).root != before
+    Workspace(spark, [str(tmp_path / "none")])
