@@ -12,6 +12,7 @@ from halfstar.llm.fingerprints import add_fingerprint, likeness, packed
 from halfstar.llm.frames import read_tokens, write_tokens
 from halfstar.llm.language_model import score_texts
 from halfstar.llm.lines import drop_common_lines
+from halfstar.llm.nearest import nearest_vectors
 from halfstar.llm.neighbours import with_next
 from halfstar.llm.packing import cut_documents, pack
 from halfstar.llm.passages import drop_repeated_passages
@@ -116,3 +117,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The probability of each document under a model of word pairs that six sevenths of the corpus teach."""
     scored = score_texts(documents(spark, folder), ~held_out(7, 2))
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return nearest_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
