@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.tables import stored
 from halfstar.llm.tokens import text_encoder
 
-ITEMS_AT_ONCE = 200_000     # bins and pieces that a task packs together
+PIECES_AT_ONCE = 200_000    # pieces, alone or in bins, that a task packs together
 SLACK = 256                 # a bin is nearly full when at most 1/SLACK of it is free
 
 
@@ -94,33 +94,40 @@ def _packed(items: pa.Table, capacity: int) -> pa.Table:
          pa.array([(capacity - n) * SLACK > capacity for n in filled], pa.bool_())], ["size", "members", "underfull"])
 
 
+def _pieces(items: pa.Table) -> int:
+    """How many pieces the items hold."""
+    return pc.sum(pc.list_value_length(items["members"])).as_py() or 0
+
+
 def pack(pieces: DataFrame, capacity: int = 2048, size_col: str = "length") -> DataFrame:
     """Put rows into as few sequences as best fit finds, none of which is longer than ``capacity``.
 
     Each task packs the rows of its partition. Bins that are nearly full are done. The underfull bins of many tasks
     meet in fewer tasks and are packed again as items, round after round, until one task has had them all or a round
-    has not filled them better.
+    has not filled them better. The rows themselves wait in a stored table: only their sizes and numbers are packed, so
+    a task's memory doesn't depend on what else the rows hold.
 
     Returns the columns of ``pieces`` with ``sequence_id`` and ``offset``, which take the place of columns of those
     names. Sizes must lie between 1 and ``capacity``. All rows are kept, also repeated ones, and an empty table gives
     an empty result.
     """
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    size = F.col(f"`{size_col}`").cast("long").alias("size")
-    row = F.struct(size, F.lit(0).cast("long").alias("offset"), F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"))
-    items = pieces.select(size, F.array(row).alias("members"))
+    whole = stored(pieces.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"),
+                                 F.monotonically_increasing_id().alias("number")), "pieces")
+    size = F.col(f"row.`{size_col}`").cast("long").alias("size")
+    items = whole.select(size, F.array(F.struct(size, F.lit(0).cast("long").alias("offset"), F.col("number").alias("row"))).alias("members"))
     schema = f"size long, members {items.schema['members'].dataType.simpleString()}, underfull boolean"
 
     def round_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
         for batch in batches:
             held.append(pa.Table.from_batches([batch]))
-            if sum(t.num_rows for t in held) < ITEMS_AT_ONCE:
+            if sum(map(_pieces, held)) < PIECES_AT_ONCE:
                 continue
             bins = _packed(pa.concat_tables(held), capacity)
             yield from bins.filter(pc.invert(bins["underfull"])).to_batches(10_000)
             held = [bins.filter(bins["underfull"])]
-            if held[0].num_rows > ITEMS_AT_ONCE // 2:  # they leave room for too few others
+            if _pieces(held[0]) > PIECES_AT_ONCE // 2:  # they leave room for too few others
                 yield from held.pop().to_batches(10_000)
             held = [t.drop_columns(["underfull"]) for t in held]
         if held:
@@ -131,12 +138,13 @@ def pack(pieces: DataFrame, capacity: int = 2048, size_col: str = "length") -> D
         bins = stored(items.mapInArrow(round_of, schema), "bins")
         done.append(bins.where("not underfull").select("members"))
         items = bins.where("underfull").select("size", "members")
-        count = items.count()
+        count, in_bins = items.agg(F.count("*"), F.coalesce(F.sum(F.size("members")), F.lit(0))).first()
         if tasks == 1 or count < 2 or (left and count > 0.95 * left):
             done.append(items.select("members"))
             break
-        left, tasks = count, -(-count // ITEMS_AT_ONCE)
+        left, tasks = count, -(-in_bins // PIECES_AT_ONCE)
         items = items.repartition(tasks)
     sequences = functools.reduce(DataFrame.unionByName, done).withColumn("sequence_id", F.monotonically_increasing_id())
-    rows = sequences.select("sequence_id", F.explode("members").alias("member"))
-    return rows.select(*[F.col(f"member.row.`{c}`") for c in kept], "sequence_id", F.col("member.offset").alias("offset"))
+    places = sequences.select("sequence_id", F.explode("members").alias("member")).select(
+        F.col("member.row").alias("number"), "sequence_id", F.col("member.offset").alias("offset"))
+    return whole.join(places, "number").select(*[F.col(f"row.`{c}`") for c in kept], "sequence_id", "offset")

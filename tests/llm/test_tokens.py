@@ -9,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from halfstar.llm.frames import read_frames, read_tokens, write_tokens
+from halfstar.llm import packing
 from halfstar.llm.packing import best_fit, cut_documents, pack
 from halfstar.llm.tokens import TextEncoder
 
@@ -79,6 +80,14 @@ def test_packing_keeps_all_pieces(spark, docs, odd_rows, tokenizer_json):
     assert pack(cut_documents(docs([]), tokenizer_json("word_bpe_49k.json"))).count() == 0
 
 
+def test_packing_in_many_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_AT_ONCE", 500)
+    rows = [(1 + k * 7919 % 700, k, [k] * 20) for k in range(6000)]
+    got = pack(spark.createDataFrame(rows, "length int, row int, ids array<int>").repartition(6)).collect()
+    assert sorted((r.length, r.row, r.ids) for r in got) == sorted(rows)
+    assert laws(got) <= 1.03 * sum(r[0] for r in rows) / 2048
+
+
 def test_packing_fills_sequences(spark):
     random.seed(1)
     sizes = [(random.randrange(1, 1500), k) for k in range(20_000)]
