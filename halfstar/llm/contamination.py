@@ -12,9 +12,15 @@ from halfstar.llm.text import keyed, shingle_hashes
 BROADCAST_ROWS = 500_000
 
 
+# Scripts that are written without blanks between words.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\p{M}*)"
+
+
 def _words(text: str) -> Column:
-    """Lower-case runs of letters, marks and digits."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
+    """Lower-case runs of letters, marks and digits; in scripts without blanks, each character."""
+    lower = F.lower(text)
+    spaced = F.when(F.octet_length(lower) == F.char_length(lower), lower).otherwise(F.regexp_replace(lower, UNSPACED, " $1 "))
+    return F.array_remove(F.split(spaced, r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
 def _shingles(words: str, size: int) -> Column:
@@ -36,7 +42,7 @@ def _find_short_items(rows: DataFrame, tests: DataFrame) -> DataFrame | None:
     return runs.join(wanted, "run").select(F.col("id").alias("doc_id"), F.col("item").alias("item_id")).distinct()
 
 
-def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, shingle: int = 5, id_col: str = "doc_id",
+def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, shingle: int = 5, min_words: int = 1, id_col: str = "doc_id",
                text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Pairs of a document and an item of which the document holds at least ``threshold`` of the word shingles.
 
@@ -47,12 +53,12 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, shingl
 
     Returns ``doc_id``, ``item_id`` and ``containment``, one row for each pair. Case and punctuation don't count. An
     item of fewer than ``shingle`` words is found wherever a document has all its words in a row, so a single common
-    word matches many documents. Null and empty texts match nothing, repeated rows count once, and an empty table on
+    word matches many documents; items of fewer than ``min_words`` words are not searched for. Null and empty texts match nothing, repeated rows count once, and an empty table on
     either side gives an empty result.
     """
     rows = keyed(docs, id_col, text_col).select("id", "text_hash", "text")
     tests = (items.select(F.col(item_col).alias("item"), F.coalesce(F.col(item_text_col), F.lit("")).alias("text"))
-             .withColumn("words", _words("text")).where(F.size("words") > 0))
+             .withColumn("words", _words("text")).where(F.size("words") >= max(1, min_words)))
     short = _find_short_items(rows, tests.where(F.size("words") < shingle))
     tests = (tests.where(F.size("words") >= shingle)
              .withColumn("hashes", F.sort_array(F.array_distinct(shingle_hashes("words", shingle)))))
@@ -86,6 +92,8 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, shingl
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """The documents in which ``find_items`` finds no item; ``options`` as there."""
-    found = find_items(docs, items, **options).select(F.col("doc_id").alias("found_id")).distinct()
+    found = find_items(docs, items, **options).select("doc_id").distinct()
     id_col = options.get("id_col", "doc_id")
-    return docs.join(found, F.col(id_col).eqNullSafe(F.col("found_id")), "left_anti")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    clean = rows.join(found, F.col(f"row.`{id_col}`").eqNullSafe(F.col("doc_id")), "left_anti")
+    return clean.select("row.*")

@@ -1,8 +1,10 @@
 """Duplicate lines, passages, documents and benchmark items against brute force, on rows made up for the tests."""
 
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.llm import passages, simhash
 from halfstar.llm.components import components
@@ -82,6 +84,30 @@ def test_common_lines(spark, docs, odd_rows):
     assert drop_common_lines(docs([])).count() == 0
 
 
+def test_common_lines_against_counts(spark, docs, odd_rows):
+    rng = random.Random(4)
+    rows = odd_rows + [(100 + k, "\n".join(rng.choice([" Menu", "menu\t", "", "Imprint", f"l{rng.randrange(40)}"]) for _ in range(30))) for k in range(60)]
+    rows += [(300 + k, "\n".join(f"long {n % 50_000}" for n in range(100_000)) + f"\nend {k}") for k in range(3)]
+    key = lambda line: line.strip(" \t\n\x0b\x0c\r").lower()
+    seen = Counter(k for _, text in rows for k in {key(line) for line in (text or "").split("\n")})
+    want = []
+    for i, text in rows:
+        lines = (text or "").split("\n")
+        kept = [line for line in lines if not key(line) or seen[key(line)] < 3]
+        want.append((str(i), "\n".join(kept), len(lines), len(lines) - len(kept)))
+    got = drop_common_lines(docs(rows), min_docs=3).collect()
+    assert sorted((str(r.doc_id), r.text or "", r.n_lines, r.n_dropped) for r in got) == sorted(want)
+
+
+def test_items_in_scripts_without_blanks(spark, docs):
+    items = spark.createDataFrame([(1, "北京是中国的首都"), (2, "東京は日本の首都です")], "item_id long, text string")
+    rows = docs([(1, "大家都知道北京是中国的首都。"), (2, "首都的北京")]).withColumn("found_id", F.lit(1))
+    assert [(r.doc_id, r.item_id) for r in find_items(rows, items).collect()] == [(1, 1)]
+    kept = drop_contaminated(rows, items)
+    assert kept.columns == rows.columns and [r.doc_id for r in kept.collect()] == [2]
+    assert drop_contaminated(rows, items, min_words=9).count() == 2
+
+
 def test_benchmark_items(spark, docs, odd_rows):
     items = [(k, " ".join(prose(1000 + k, 12 + 9 * k))) for k in range(5)] + [(8, None), (9, "")]
     tests = spark.createDataFrame(items, "item_id long, text string")
