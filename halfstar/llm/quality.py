@@ -93,8 +93,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str
     """
     chosen = (labels.select(F.col(f"`{id_col}`").alias("label_id"), F.col(f"`{label_col}`").cast("double").alias("label")).dropna()
               .orderBy(F.xxhash64("label_id"), "label_id", "label").limit(max_rows))
-    sample = stored(docs.join(F.broadcast(chosen), F.col(f"`{id_col}`") == F.col("label_id"))
-                    .select(text_statistics(F.col(f"`{text_col}`")).alias("stats"), "label"), "quality-sample").coalesce(4)
+    texts = docs.select(F.col(f"`{id_col}`").alias("text_id"), F.col(f"`{text_col}`").alias("text"))
+    sample = stored(texts.join(F.broadcast(chosen), F.col("text_id") == F.col("label_id"))
+                    .select(text_statistics(F.col("text")).alias("stats"), "label"), "quality-sample").coalesce(4)
     counts = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     if len(counts) < 2:
         good = (counts.get(1.0, 0) + 1) / (sum(counts.values()) + 2)

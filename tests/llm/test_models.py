@@ -37,7 +37,7 @@ def test_quality_on_held_out_rows(spark, docs, odd_rows):
     bad = lambda: " ".join(["BUY!!! NOW!!!"] * 60)
     rows = [(k, bad() if k % 3 == 0 else good()) for k in range(10, 310)]
     labels = spark.createDataFrame([(k, int(k % 3 != 0)) for k in range(10, 210)] + [(None, 1), (11, None)], "doc_id long, quality int")
-    model = fit_quality(docs(rows), labels, "quality", trees=5)
+    model = fit_quality(docs(rows).withColumn("label", F.lit("x")), labels, "quality", trees=5)
     scored = docs(rows + odd_rows).select("doc_id", model.score(F.col("text")).alias("s")).collect()
     assert all((r.s >= 0.3) == (r.doc_id % 3 != 0) for r in scored if r.doc_id and 210 <= r.doc_id < 310)
     assert all(0 <= r.s <= 1 for r in scored)
