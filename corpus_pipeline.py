@@ -34,8 +34,8 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    return drop_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    """Documents that contain no benchmark item. Items of one or two words are ordinary speech, not leaks."""
+    return drop_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), min_words=3)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
