@@ -59,15 +59,13 @@ def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines of delimited text files, one row per line, as ``line``.
+def read_text_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """Lines of UTF-8 text files as ``line``, with their position ``pos`` in the order of the files' paths.
 
-    Text files carry no row index; use this where file order does not matter
-    (ratings) or where each file is read by a single task.
+    A line ends at a line feed, a carriage return or both together. Large files are read in ranges by several tasks;
+    the file, the start of the range and the place in it order the lines as they stand, however the files are cut.
     """
-    df = spark.read.option("lineSep", "\n").text(path)
-    return df.select(
+    return spark.read.text(list(paths)).select(
         F.col("value").alias("line"),
-        F.struct(F.col("_metadata.file_name").alias("file"),
-                 F.monotonically_increasing_id().alias("row")).alias("pos"),
-    )
+        F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+                 F.monotonically_increasing_id().alias("row")).alias("pos"))
