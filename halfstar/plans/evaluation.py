@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions import snap
+from halfstar.operators import backtest
 from halfstar.operators.effects import EffectModel
 from halfstar.operators.metrics import rmse_col, scored_counts
 from halfstar.operators.splits import draw_holdout, latest_holdout, repair_holdout
 from halfstar.operators.tuning import cv_curve, fold_sums, grid, select_lambda as select_lambda_op
 from halfstar.plans.common_sql import VALID_CTE
-from halfstar.plans.context import SEED, SPLIT_P, LatestHeldOut, RatingData
+from halfstar.plans.context import LAM_I, LAM_U, SEED, SPLIT_P, LatestHeldOut, RatingData
+from halfstar.sources.lines import MAX_EPOCH_SECONDS
 
 ITEM_GRID = grid(1.5, 3.0, 0.25)
 USER_GRID = grid(4.5, 5.5, 0.25)
@@ -399,3 +401,27 @@ _SCORECARD_MEASURES = """sqrt(avg(power(pred - rating, 2))) AS rmse, sqrt(avg(po
 VALIDATION_SCORECARD_SQL = f"WITH {TUNING_CTE}, {_SCORECARD_CTE} SELECT {_SCORECARD_MEASURES} FROM sn"
 TIME_HOLDOUT_SCORECARD_SQL = f"""WITH {TIME_TUNING_CTE}, {_SCORECARD_CTE}
 SELECT {_SCORECARD_MEASURES}, (SELECT li FROM li) AS lambda_item, (SELECT lu FROM lu) AS lambda_user FROM sn"""
+
+
+# ---------------------------------------------------------------- over time
+
+def monthly_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Error on each month's ratings of the regularized model fitted on all earlier months."""
+    d = RatingData(spark, folder)
+    return backtest.monthly_backtest(d.valid().where(F.col("ts").between(0, MAX_EPOCH_SECONDS)), LAM_I, LAM_U)
+
+
+MONTHLY_BACKTEST_SQL = f"""WITH {VALID_CTE},
+r AS (SELECT user_id, item_id, rating, CAST(date_trunc('month', make_timestamp(ts * 1000000)) AS DATE) AS month
+      FROM valid WHERE ts BETWEEN 0 AND 9999999999),
+months AS (SELECT DISTINCT month FROM r),
+mu AS (SELECT m.month, count(r.rating) AS n, avg(r.rating) AS mu FROM months m LEFT JOIN r ON r.month < m.month GROUP BY m.month),
+bi AS (SELECT m.month, r.item_id, sum(r.rating - m.mu) / (count(*) + 2.0) AS b_i
+       FROM mu m JOIN r ON r.month < m.month GROUP BY m.month, r.item_id),
+bu AS (SELECT m.month, r.user_id, sum(r.rating - m.mu - b.b_i) / (count(*) + 5.0) AS b_u
+       FROM mu m JOIN r ON r.month < m.month JOIN bi b ON b.month = m.month AND b.item_id = r.item_id GROUP BY m.month, r.user_id),
+p AS (SELECT r.month, m.n, r.rating, m.mu, m.mu + b.b_i + u.b_u AS pred
+      FROM r JOIN mu m USING (month) LEFT JOIN bi b USING (month, item_id) LEFT JOIN bu u USING (month, user_id))
+SELECT month, n AS n_train, count(pred) AS n_scored, count(*) - count(pred) AS n_unscored,
+       sqrt(avg(power(pred - rating, 2))) AS rmse, sqrt(avg(power(mu - rating, 2)) FILTER (pred IS NOT NULL)) AS rmse_mean
+FROM p GROUP BY month, n"""
