@@ -37,7 +37,7 @@ def centered_bin(x: str | Column, width: float) -> Column:
 
 def release_year(title: str | Column) -> Column:
     """Year of a ``(YYYY)`` that ends the title after trailing blanks; NULL otherwise."""
-    y = F.regexp_extract(F.rtrim(col_(title)), r"\((\d{4})\)$", 1)
+    y = F.regexp_extract(F.rtrim(col_(title)), r"\((\d{4})\)\z", 1)
     return F.when(y == "", F.lit(None)).otherwise(y).cast("int")
 
 

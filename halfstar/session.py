@@ -74,6 +74,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _jfs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller itself made in this run."""
     fs, hpath = _jfs(spark, path)

@@ -7,6 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from halfstar.session import is_folder
 
 # Enough for few micro-batches over a long log, and few enough for one batch to be planned at once.
 FILES_PER_BATCH = 1000
@@ -19,7 +20,7 @@ def file_stream(spark: SparkSession, schema: StructType, source: str, files_per_
     watching its folder for files of that name.
     """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if source.endswith(".parquet"):
+    if not is_folder(spark, source):
         folder, name = posixpath.split(source.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)

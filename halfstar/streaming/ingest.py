@@ -28,4 +28,4 @@ def ingest_rating_stream(spark: SparkSession, source: str, out: str, checkpoint:
     q = (rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .partitionBy("status").trigger(availableNow=True).start(out))
     q.awaitTermination()
-    return spark.read.parquet(out).where(F.col("status") == "accepted").select("user_id", "item_id", "rating", "ts")
+    return spark.read.schema(rows.schema).parquet(out).where(F.col("status") == "accepted").select("user_id", "item_id", "rating", "ts")

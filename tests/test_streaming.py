@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from halfstar.operators.cleaning import clean_ratings
+from halfstar.plans import streams
 from halfstar.sources import RATINGS_SCHEMA, accepted_ratings, parse_rating_lines
 from halfstar.streaming.ingest import ingest_rating_stream
 from halfstar.streaming.item_stats import run_item_stats_stream
@@ -72,3 +73,21 @@ def test_rating_ingest_stream_with_restart(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     rejected = spark.read.parquet(os.path.join(work, "out")).where("status = 'rejected'").count()
     assert rejected == 3
+
+
+def test_replaced_tables_are_read_again(spark, tmp_path):
+    """A stream reads what was added; once a file is replaced, it holds the new table's rows alone."""
+    def write(lines, name="part-0"):
+        folder = tmp_path / "rating_lines.parquet"
+        folder.mkdir(exist_ok=True)
+        pq.write_table(pa.table({"line": lines}), folder / f"{name}.parquet")
+
+    def run():
+        return sorted(tuple(r) for r in streams.streaming_rating_ingest(spark, str(tmp_path)).collect())
+
+    write(["1::2::3::100", "bad"])
+    assert run() == run() == [(1, 2, 3.0, 100)]
+    write(["5::6::4::100"], "part-1")
+    assert run() == [(1, 2, 3.0, 100), (5, 6, 4.0, 100)]
+    write(["7::8::1.5::100", "9::8::1.5::100"])
+    assert run() == run() == [(5, 6, 4.0, 100), (7, 8, 1.5, 100), (9, 8, 1.5, 100)]

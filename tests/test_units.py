@@ -36,11 +36,13 @@ def test_bin_edges(spark):
 
 def test_release_year_and_genres(spark):
     df = spark.createDataFrame(
-        [("Harbor (1994) ", "A|B|A"), ("Short", ""), ("No year (19x4)", None)], "t string, g string")
+        [("Harbor (1994) ", "A|B|A"), ("Short", ""), ("No year (19x4)", None),
+         ("A line feed follows (1999)\n", None)], "t string, g string")
     rows = df.select(release_year("t").alias("y"), genre_list("g").alias("g")).collect()
     assert rows[0]["y"] == 1994 and sorted(rows[0]["g"]) == ["A", "B"]
     assert rows[1]["y"] is None and rows[1]["g"] == [None]
     assert rows[2]["y"] is None and rows[2]["g"] == [None]
+    assert rows[3]["y"] is None
 
 
 def test_rating_line_rules(spark):
