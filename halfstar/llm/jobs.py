@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,9 @@ from halfstar.llm.passages import drop_repeated_passages
 from halfstar.llm.private_data import replace_private_data
 from halfstar.llm.quality import QualityModel, fit_quality
 from halfstar.llm.simhash import near_duplicates
+from halfstar.llm.tables import shared_folder
 from halfstar.llm.text import BLANKS
+from halfstar.session import path_exists, write_new
 
 GOOD_SCORE = 0.3  # a text is kept from this quality score on
 
@@ -52,10 +55,18 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def private_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with personal data replaced by pseudonyms, and the number of values replaced by kind.
 
-    The key comes from the setting ``halfstar.pseudonym.key``, which whoever must link or undo pseudonyms keeps.
+    The key comes from the setting ``halfstar.pseudonym.key``, which whoever must link or undo pseudonyms keeps. Where it
+    is unset, a random key is drawn once and kept in the shared folder.
     """
     docs = documents(spark, folder).select("doc_id", "text")
-    return replace_private_data(docs, spark.conf.get("halfstar.pseudonym.key", "halfstar"))
+    return replace_private_data(docs, spark.conf.get("halfstar.pseudonym.key", None) or kept_key(spark))
+
+
+def kept_key(spark: SparkSession) -> str:
+    path = f"{shared_folder(spark)}/pseudonym-key"
+    if not path_exists(spark, path):
+        write_new(spark.createDataFrame([(secrets.token_hex(32),)], "key string"), path)
+    return spark.read.parquet(path).first()[0]
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import hashlib
+import ipaddress
 import re
-import string
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -24,6 +25,18 @@ IBAN_LENGTHS = {country: length for length, countries in {
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
 
+@functools.lru_cache(maxsize=10_000)
+def _alphabet(char: str) -> tuple[str, bool]:
+    """The characters that can stand for a letter or digit, from the same part of Unicode, and whether they have cases."""
+    def kind(c: str) -> str:
+        cased = c.isalpha() and len(c.upper()) == 1 and c.upper() != c and c.upper().lower() == c
+        return "cased" if cased else "letter" if c.isalpha() else "digit" if c.isdecimal() else ""
+
+    wanted = "cased" if kind(char.lower()[0]) == "cased" else kind(char)
+    first = ord(char.lower()[0] if wanted == "cased" else char) & ~127
+    return "".join(c for c in map(chr, range(first, first + 128)) if kind(c) == wanted and (wanted != "letter" or c == c.lower() or c == char)), wanted == "cased"
+
+
 class Permuter:
     """A keyed permutation of whole numbers: a Feistel network that is run again until its result is in range."""
 
@@ -57,13 +70,12 @@ class Permuter:
         return out[::-1]
 
     def characters(self, text: str, kind: str) -> str:
-        """Permute letters among letters and digits among digits. Case stays and doesn't count; other characters stay."""
-        places = [i for i, c in enumerate(text) if c.isascii() and c.isalnum()]
-        values = [(int(c), 0, 9) if (c := text[i]).isdigit() else (ord(c.lower()) - 97, 0, 25) for i in places]
+        """Permute letters among letters of their script and digits among digits. Case stays and doesn't count; other characters stay."""
+        places = [(i, *_alphabet(c)) for i, c in enumerate(text) if c.isalpha() or c.isdecimal()]
+        values = [(alphabet.index(text[i].lower() if cased else text[i]), 0, len(alphabet) - 1) for i, alphabet, cased in places]
         out = list(text)
-        for i, (_, _, high), v in zip(places, values, self.fields(values, kind) if values else []):
-            new = str(v) if high == 9 else string.ascii_lowercase[v]
-            out[i] = new.upper() if text[i].isupper() else new
+        for (i, alphabet, cased), v in zip(places, self.fields(values, kind) if values else []):
+            out[i] = alphabet[v].upper() if cased and text[i] != text[i].lower() else alphabet[v]
         return "".join(out)
 
 
@@ -147,22 +159,57 @@ def iban(text: str, permute: Permuter) -> str | None:
     return None
 
 
-def date(text: str, permute: Permuter) -> str | None:
-    """A day from 1900 to 2099 as year-month-day, or as day and month, in either order, before the year."""
-    mark = re.search(r"\D", text).group()
-    parts = text.split(mark)
-    layouts = ["%Y{0}%m{0}%d"] if len(parts[0]) == 4 else ["%d{0}%m{0}%Y", "%m{0}%d{0}%Y"]
-    for layout in layouts:
+def _read_date(parts: list[str]) -> tuple[str, int] | None:
+    """The order of day, month and year, and the day's number. What can be read day first is."""
+    for order in ["ymd"] if len(parts[0]) == 4 else ["dmy", "mdy"]:
+        found = dict(zip(order, map(int, parts)))
         try:
-            day = dt.datetime.strptime(text, layout.format(mark)).toordinal()
+            day = dt.date(found["y"], found["m"], found["d"]).toordinal()
         except ValueError:
             continue
-        if FIRST_DAY <= day <= LAST_DAY:
-            day = permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date") + FIRST_DAY
-            return dt.date.fromordinal(day).strftime(layout.format(mark))
+        return (order, day) if FIRST_DAY <= day <= LAST_DAY else None
     return None
 
 
+def date(text: str, permute: Permuter) -> str | None:
+    """A day from 1900 to 2099 as year-month-day, or as day and month, in either order, before the year.
+
+    Dates are permuted among those of the same order and lengths, so that no two share a pseudonym.
+    """
+    mark = re.search(r"\D", text).group()
+    parts = text.split(mark)
+    read = _read_date(parts)
+    if read is None:
+        return None
+    order, day = read
+    while True:
+        day = permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date" + order) + FIRST_DAY
+        found = dt.date.fromordinal(day)
+        values = {"d": found.day, "m": found.month, "y": found.year}
+        new = [str(values[o]).zfill(len(p)) for o, p in zip(order, parts)]
+        if list(map(len, new)) == list(map(len, parts)) and _read_date(new)[0] == order:
+            return mark.join(new)
+
+
+def long_address(text: str, permute: Permuter) -> str | None:
+    """An IPv6 address; its digits are permuted among all hexadecimal ones."""
+    try:
+        ipaddress.IPv6Address(text)
+    except ValueError:
+        return None
+    places = [i for i, c in enumerate(text) if c != ":"]
+    new = permute.fields([(int(text[i], 16), 0, 15) for i in places], "ipv6")
+    out = list(text)
+    for i, v in zip(places, new):
+        out[i] = f"{v:X}" if text.isupper() else f"{v:x}"
+    return "".join(out)
+
+
+def national_phone(text: str, permute: Permuter) -> str | None:
+    """A number that starts with the 0 of long-distance calls, which stays."""
+    return "0" + _with_digits(text[1:], permute.characters(re.sub(r"\D", "", text[1:]), "phone0"))
+
+
 def email(text: str, permute: Permuter) -> str | None:
     """The name before the at sign; the domain stays."""
     name, _, domain = text.partition("@")
@@ -177,15 +224,18 @@ def secret(text: str, permute: Permuter) -> str | None:
 NUMBERS: list[tuple[str, str, Callable[[str, Permuter], str | None]]] = [
     ("iban", r"\b[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b", iban),
     ("secret", r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b", lambda t, p: t[:4] + secret(t[4:], p)),
+    ("secret", r"\b(?:gh[opsur]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_(?:live|test)_[A-Za-z0-9]{16,})", lambda t, p: t[:4] + secret(t[4:], p)),
+    ("address", r"(?<![\w:.])(?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4}(?![\w:])", long_address),
     ("address", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", address),
-    ("date", r"(?<![\d/.-])(?:\d{4}([/-])\d\d\1\d\d|\d\d([/.-])\d\d\2\d{4})(?![/-]?\d)", date),
+    ("date", r"(?<![\d/.-])(?:\d{4}([/-])\d\d?\1\d\d?|\d\d?([/.-])\d\d?\2\d{4})(?![/-]?\d)", date),
     ("ssn", r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])", social_security),
     ("card", r"(?<![\d+-])\d(?:[ -]?\d){12,18}(?![ -]?\d)", card),
     ("phone", r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)", phone),
     ("phone", r"(?<![\w+])\+(?:\d{8,15}|\d(?:[ .-]?\d){7,14})(?!\d)", phone),
+    ("phone", r"(?<![\w+.,/-])(?<!\d )0\d{1,4}[ -]\d{3,4}[ -]?\d{3,4}(?![\w-]|[ .,]\d)", national_phone),
     ("phone", r"(?<![\w+])(?<!\d[.,/-])\d{10}(?!\w|[.,/-]\d)", phone),
 ]
-NAMED_SECRET = re.compile(r"(\b(?:password|passwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?)([A-Za-z0-9_/+-]{8,})", re.I)
+NAMED_SECRET = re.compile(r"(\b(?:password|passwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?)([^\s\"'<>,;]{8,})", re.I)
 EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}\b")
 FINDERS = [(name, re.compile(pattern), change) for name, pattern, change in NUMBERS]
 
@@ -201,10 +251,11 @@ def pseudonymise(text: str, permute: Permuter) -> tuple[str, dict[str, int]]:
     if "@" in text:
         for m in EMAIL.finditer(text):
             take("email", *m.span(), email(m.group(), permute))
+    for m in NAMED_SECRET.finditer(text):
+        # After a colon, a plain word may be ordinary prose.
+        if "=" in m.group(1) or m.group(1)[-1] in "\"'" or re.search(r"\d", m.group(2)):
+            take("secret", *m.span(2), secret(m.group(2), permute))
     if re.search(r"\d", text):
-        for m in NAMED_SECRET.finditer(text):
-            if re.search(r"\d", m.group(2)):
-                take("secret", *m.span(2), secret(m.group(2), permute))
         for kind, pattern, change in FINDERS:
             m = pattern.search(text)
             while m:

@@ -1,5 +1,6 @@
 """Scores and pseudonyms on rows made up for the tests, also the personal data in them."""
 
+import datetime as dt
 import math
 import random
 import re
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.language_model import score_texts
 from halfstar.llm.neighbours import with_next
-from halfstar.llm.private_data import Permuter, _luhn_digit, pseudonymise, replace_private_data
+from halfstar.llm.private_data import Permuter, _luhn_digit, date, pseudonymise, replace_private_data
 from halfstar.llm.quality import fit_quality, tree_rules
 
 
@@ -74,6 +75,30 @@ def test_pseudonyms(spark, docs, odd_rows):
     assert replace_private_data(docs([]), "key").count() == 0
 
 
+def test_no_two_dates_share_a_pseudonym():
+    permute, day = Permuter(b"key"), dt.date(1900, 1, 1)
+    layouts = ["%d/%m/%Y", "%m/%d/%Y", "{d.day}.{d.month}.%Y"]
+    written = {(day + dt.timedelta(n)).strftime(w.format(d=day + dt.timedelta(n))) for n in range(0, 73_000, 5) for w in layouts}
+    new = {t: date(t, permute) for t in written}
+    assert len(set(new.values())) == len(written)
+    assert all(re.sub(r"\d", "0", a) == re.sub(r"\d", "0", b) for a, b in new.items())
+
+
+@pytest.mark.parametrize("text, gone, kinds", [
+    ("иван@mail.ru and Jürgen.Groß@web.de", ["иван", "Jürgen", "ü", "ß"], {"email": 2}),
+    ("password=Tr0ub4dor!x&3horse", ["Tr0ub4dor", "!x&3horse"], {"secret": 1}),
+    ("token='correcthorse'", ["correcthorse"], {"secret": 1}),
+    ("born 3/4/1990 or 4.3.1990", ["3/4/1990", "4.3.1990"], {"date": 2}),
+    ("host 2001:db8::8a2e:370:7334 up", ["2001:db8", "7334"], {"address": 1}),
+    ("ghp_" + "a1B2" * 9, ["a1B2a1B2"], {"secret": 1}),
+    ("ring 020 7946 0958.", ["7946"], {"phone": 1}),
+    ("the secret: everything, at 12:30:45", [], {}),
+])
+def test_more_formats(text, gone, kinds):
+    new, counts = pseudonymise(text, Permuter(b"key"))
+    assert counts == kinds and len(new) == len(text) and not [g for g in gone if g in new]
+
+
 @pytest.mark.parametrize("number", ["+1 (132) 555-1352", "(017) 555-7713", "212-155-0100", "000.000.0000"])
 def test_phone_numbers_of_any_digits(number):
     new, counts = pseudonymise(f"call {number} now", Permuter(b"key"))
