@@ -9,12 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.contamination import find_items
-from halfstar.llm.fingerprints import add_fingerprint, likeness, packed
 from halfstar.llm.frames import read_tokens, write_tokens
 from halfstar.llm.language_model import score_texts
 from halfstar.llm.lines import drop_common_lines
 from halfstar.llm.nearest import nearest_vectors
-from halfstar.llm.neighbours import with_next
 from halfstar.llm.packing import cut_documents, pack
 from halfstar.llm.passages import drop_repeated_passages
 from halfstar.llm.private_data import replace_private_data
@@ -97,20 +95,6 @@ def common_lines(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("doc_id", "n_lines", "n_dropped", sha256("text").alias("kept_sha256"))
 
 
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of each document and of an edited version, whose last half is the start of the next document,
-    with the likeness that the fingerprints show to the edited version and to the next document."""
-    docs = documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next(add_fingerprint(docs, "text", "bins"), "doc_id", ["text", "bins"])
-    n, changed = F.char_length("text"), F.floor(F.char_length("text") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - changed), F.substring("next_text", F.lit(1), changed))
-    rows = add_fingerprint(rows.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "bins", "next_bins"),
-                           "edited", "edited_bins")
-    return rows.select("doc_id", "n_chars", sha256("edited").alias("edited_sha256"), packed("bins").alias("fingerprint"),
-                       packed("edited_bins").alias("edited_fingerprint"), likeness("bins", "edited_bins").alias("near_edited"),
-                       likeness("bins", "next_bins").alias("near_next"))
-
-
 def quality_model(spark: SparkSession, folder: str, docs: DataFrame) -> QualityModel:
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     return fit_quality(docs, labels.where(~held_out(5, 0)), "quality")
