@@ -46,3 +46,12 @@ PREDICTIONS_CTE = """pred AS (
   FROM new_rows r CROSS JOIN mu
   LEFT JOIN bi2 ON r.item_id = bi2.item_id
   LEFT JOIN bu5 ON r.user_id = bu5.user_id)"""
+
+# Valid ratings after the newly received ones were merged in.
+MERGED_CTE = f"""merged AS (
+  SELECT user_id, item_id, rating, ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, item_id
+                                 ORDER BY ts DESC NULLS LAST, rating DESC) AS rn
+    FROM (SELECT user_id, item_id, rating, ts FROM ratings UNION ALL SELECT * FROM new_rows) a
+    WHERE rating IN {SCALE_SQL}) t
+  WHERE rn = 1)"""

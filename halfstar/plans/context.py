@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.operators.cleaning import clean_ratings
+from halfstar.operators.cleaning import clean_ratings, upsert_ratings
 from halfstar.operators.effects import EffectModel, global_mean
 from halfstar.operators.splits import assign_folds, holdout_split, latest_holdout, nested_split, with_scoring_flag
 from halfstar.session import Workspace, checkpoint_root
@@ -109,15 +109,20 @@ class RatingData:
             self._memo[key] = self.stored_model(self.valid(), "full", lam_i, lam_u)
         return self._memo[key]
 
-    def stored_model(self, train: DataFrame, tag: str, lam_i: float, lam_u: float) -> EffectModel:
+    def merged(self) -> DataFrame:
+        """Valid ratings after the newly received ones were merged in."""
+        return self.tables_of("ratings", "rating_lines").table("ratings_merged", lambda: upsert_ratings(self.valid(), self.new_rows()))
+
+    def stored_model(self, train: DataFrame, tag: str, lam_i: float, lam_u: float, ws: Workspace | None = None) -> EffectModel:
         """Fit ``b_i`` then ``b_u`` on ``train`` and write both tables."""
+        ws = ws or self.ws
         mu = global_mean(train)
         m = EffectModel(mu)
         m = m.add(train, "item_id", lam_i, "b_i")
-        b_i = self.ws.table(f"{tag}_item_effects", lambda: m.table("b_i"), lam=lam_i)
+        b_i = ws.table(f"{tag}_item_effects", lambda: m.table("b_i"), lam=lam_i)
         m = EffectModel(mu, [(["item_id"], "b_i", b_i)])
         m = m.add(train, "user_id", lam_u, "b_u")
-        b_u = self.ws.table(f"{tag}_user_effects", lambda: m.table("b_u"), lam_i=lam_i, lam_u=lam_u)
+        b_u = ws.table(f"{tag}_user_effects", lambda: m.table("b_u"), lam_i=lam_i, lam_u=lam_u)
         return EffectModel(mu, [(["item_id"], "b_i", b_i), (["user_id"], "b_u", b_u)])
 
 

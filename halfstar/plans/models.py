@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from halfstar.functions import release_year
 from halfstar.operators.effects import EffectModel, fit_effect
 from halfstar.operators.profile import histogram, rank_top, shrinkage
-from halfstar.plans.common_sql import EFFECTS_CTE, VALID_CTE
+from halfstar.plans.common_sql import EFFECTS_CTE, MERGED_CTE, NEW_ROWS_CTE, VALID_CTE
 from halfstar.plans.context import LAM_I, LAM_U, RatingData
 
 LAM_EXTRA = 5.0
@@ -144,3 +144,33 @@ SELECT CAST(CASE WHEN fy.y = '' THEN NULL ELSE fy.y END AS INTEGER) AS year,
        sum(v.rating - mu - b.b_i - u.b_u) / (count(*) + {LAM_EXTRA}) AS b_y, count(*) AS n
 FROM valid v CROSS JOIN mu JOIN bi2 b USING (item_id) JOIN bu5 u USING (user_id)
 LEFT JOIN fy ON fy.item_id = v.item_id GROUP BY 1"""
+
+
+def refresh_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Film and user effects before and after the newly received ratings were merged in.
+
+    The updated mean and effect tables are written for scoring. They come from the merged table alone, so merging an
+    export again, in parts or after a stopped run gives the same tables.
+    """
+    d = RatingData(spark, folder)
+    before, tables = d.full_model(LAM_I, LAM_U), d.tables_of("ratings", "rating_lines")
+    after = d.stored_model(d.merged(), "refreshed", LAM_I, LAM_U, tables)
+    tables.table("refreshed_mean", lambda: spark.createDataFrame([(after.mu,)], "mu double"))
+
+    def moved(effect: str, key: str, name: str) -> DataFrame:
+        old = before.table(name).select(key, F.col("n").alias("n_before"), F.col(name).alias("b_before"))
+        return after.table(name).join(old, key, "left").select(
+            F.lit(effect).alias("effect"), F.col(key).alias("id"), F.coalesce("n_before", F.lit(0)).alias("n_before"),
+            F.col("n").alias("n_after"), "b_before", F.col(name).alias("b_after"))
+
+    return moved("item", "item_id", "b_i").unionByName(moved("user", "user_id", "b_u"))
+
+
+REFRESH_EFFECTS_SQL = f"""WITH {VALID_CTE}, {NEW_ROWS_CTE}, {EFFECTS_CTE}, {MERGED_CTE},
+m AS (SELECT avg(rating) AS m FROM merged),
+i AS (SELECT item_id, sum(rating - m) / (count(*) + 2.0) AS b, count(*) AS n FROM merged, m GROUP BY item_id),
+u AS (SELECT r.user_id, sum(r.rating - m - i.b) / (count(*) + 5.0) AS b, count(*) AS n
+      FROM merged r JOIN i USING (item_id), m GROUP BY r.user_id)
+SELECT 'item' AS effect, i.item_id AS id, coalesce(o.n, 0) AS n_before, i.n AS n_after, o.b_i AS b_before, i.b AS b_after
+FROM i LEFT JOIN bi2 o USING (item_id)
+UNION ALL SELECT 'user', u.user_id, coalesce(o.n, 0), u.n, o.b_u, u.b FROM u LEFT JOIN bu5 o USING (user_id)"""

@@ -3,14 +3,15 @@ raw export) with models fitted on all valid ratings, and evaluate them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions import genre_list, snap
+from halfstar.functions import genre_list, release_year, snap
 from halfstar.operators.effects import EffectModel
 from halfstar.operators.metrics import accuracy, confusion, rmse, rmse_by
 from halfstar.operators.quantiles import exact_quantiles
 from halfstar.operators.ranking import top_k_per_group
+from halfstar.plans import models
 from halfstar.plans.common_sql import EFFECTS_CTE, NEW_ROWS_CTE, PREDICTIONS_CTE, VALID_CTE
 from halfstar.plans.context import LAM_I, LAM_U, RatingData
 
@@ -242,3 +243,68 @@ cand AS (SELECT u.user_id, b.item_id, mu + b.b_i + bu.b_u AS pred
          WHERE NOT EXISTS (SELECT 1 FROM valid v WHERE v.user_id = u.user_id AND v.item_id = b.item_id)),
 r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(pred, 9) DESC, item_id) AS rank FROM cand)
 SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, pred FROM r WHERE rank <= 10"""
+
+
+# Each term with the predictions without and with it.
+TERMS = {"film": ("mean", "film"), "user": ("film", "user"), "shrinkage": ("user", "shrunken"),
+         "genres": ("shrunken", "genres"), "year": ("shrunken", "year")}
+
+
+def term_gains(spark: SparkSession, folder: str) -> DataFrame:
+    """By how much each term of the effect model lowers the squared error on new rows, with a standard error.
+
+    Rows of one user or of one film err together, so the standard error is clustered by both: the squared totals of
+    users and of films are added, and those of user-film pairs, counted twice by then, are taken off.
+    """
+    d = RatingData(spark, folder)
+    plain, shrunken = d.full_model(0.0, 0.0), d.full_model(LAM_I, LAM_U)
+    rows = shrunken.predict(d.new_rows().select("user_id", "item_id", "rating"), "shrunken").where(F.col("shrunken").isNotNull())
+    rows = plain.predict(EffectModel(plain.mu, plain.effects[:1]).predict(rows, "film"), "user").withColumn("mean", F.lit(plain.mu))
+    films = d.films().select("item_id", "genres", release_year("title").alias("y"))
+    genres = models.genre_effects(spark, folder).select(F.col("genres").alias("g"), "b_g")
+    years = models.year_effects(spark, folder).select(F.col("year").alias("of"), "b_y")
+    rows = (rows.join(films, "item_id", "left").join(genres, F.col("genres").eqNullSafe(F.col("g")), "left")
+            .join(years, F.col("y").eqNullSafe(F.col("of")), "left").drop("genres")
+            .withColumn("genres", F.col("shrunken") + F.col("b_g")).withColumn("year", F.col("shrunken") + F.col("b_y")))
+
+    def error(p: str) -> Column:
+        return F.pow(F.col(p) - F.col("rating"), 2)
+
+    each = F.explode(F.array(*[F.struct(F.lit(t).alias("term"), error(a).alias("before"), error(b).alias("after")) for t, (a, b) in TERMS.items()]))
+    pairs = rows.select("user_id", "item_id", each.alias("e")).groupBy("e.term", "user_id", "item_id").agg(
+        F.sum("e.before").alias("before"), F.sum("e.after").alias("after"), F.count("*").alias("n")).checkpoint()
+    n, gain = F.sum("n"), F.sum(F.col("before") - F.col("after")) / F.sum("n")
+    terms = spark.createDataFrame([(t,) for t in TERMS], "term string").join(pairs.groupBy("term").agg(
+        F.sqrt(F.sum("before") / n).alias("rmse_before"), F.sqrt(F.sum("after") / n).alias("rmse_after"), gain.alias("gain"),
+        n.alias("n_scored")), "term", "left").checkpoint()  # five rows
+    off = pairs.join(F.broadcast(terms.select("term", "gain")), "term").withColumn("off", F.col("before") - F.col("after") - F.col("n") * F.col("gain"))
+
+    def squares(*cluster: str) -> DataFrame:
+        return off.groupBy("term", *cluster).agg(F.sum("off").alias("off")).select(
+            "term", (F.pow("off", F.lit(2)) * (1 if len(cluster) == 1 else -1)).alias("square"))
+
+    spread = squares("user_id").unionByName(squares("item_id")).unionByName(squares("user_id", "item_id")).groupBy("term").agg(
+        F.sum("square").alias("square"))
+    se = F.when(F.col("square") >= 0, F.sqrt("square") / F.col("n_scored"))
+    return terms.join(spread, "term", "left").select(
+        "term", "rmse_before", "rmse_after", "gain", se.alias("se"), F.coalesce("n_scored", F.lit(0)).alias("n_scored"))
+
+
+_TERM_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS term, user_id, item_id, power({a} - rating, 2) AS b, power({b} - rating, 2) AS a FROM s"
+    for t, (a, b) in {k: tuple(f"p_{x}" for x in v) for k, v in TERMS.items()}.items())
+TERM_GAINS_SQL = f"""WITH {SCORING_CTE}, g AS ({models.GENRE_EFFECTS_SQL}), y AS ({models.YEAR_EFFECTS_SQL}),
+f AS (SELECT item_id, genres, TRY_CAST(regexp_extract(rtrim(title, ' '), '\\((\\d{{4}})\\)$', 1) AS INTEGER) AS year FROM films),
+s AS (SELECT p.user_id, p.item_id, p.rating, mu AS p_mean, mu + bi0.b_i AS p_film, mu + bi0.b_i + bu0.b_u AS p_user,
+             p.pred AS p_shrunken, p.pred + g.b_g AS p_genres, p.pred + y.b_y AS p_year
+      FROM pred p CROSS JOIN mu JOIN bi0 USING (item_id) JOIN bu0 USING (user_id) LEFT JOIN f ON f.item_id = p.item_id
+      LEFT JOIN g ON g.genres IS NOT DISTINCT FROM f.genres LEFT JOIN y ON y.year IS NOT DISTINCT FROM f.year
+      WHERE p.pred IS NOT NULL),
+e AS ({_TERM_ROWS_SQL}),
+t AS (SELECT term, sqrt(avg(b)) AS rmse_before, sqrt(avg(a)) AS rmse_after, avg(b - a) AS gain, count(*) AS n_scored FROM e GROUP BY term),
+o AS (SELECT term, user_id, item_id, b - a - gain AS o FROM e JOIN t USING (term)),
+q AS (SELECT term, power(sum(o), 2) AS q FROM o GROUP BY term, user_id UNION ALL
+      SELECT term, power(sum(o), 2) FROM o GROUP BY term, item_id UNION ALL
+      SELECT term, -power(sum(o), 2) FROM o GROUP BY term, user_id, item_id),
+v AS (SELECT term, sum(q) AS v FROM q GROUP BY term)
+SELECT term, rmse_before, rmse_after, gain, CASE WHEN v >= 0 THEN sqrt(v) / n_scored END AS se, n_scored FROM t JOIN v USING (term)"""
