@@ -109,7 +109,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The probability of each document under a model of word pairs that six sevenths of the corpus teach."""
+    """The probability of each document under a word model that six sevenths of the corpus teach."""
     scored = score_texts(documents(spark, folder), ~held_out(7, 2))
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,77 +15,141 @@ from halfstar.llm.tables import stored
 
 BLOCK_BYTES = 16 << 20              # text that one task handles at a time
 END = xxhash.xxh3_64_intdigest(b"\n")  # the token after the last word; no word is a line feed
-WORDS, PAIRS = 0, 1
+WORDS, PAIRS, TRIPLES = 1, 2, 3
+NO_ARC = 1.0                        # weights are logarithms of probabilities, so never above 0
 
 
 def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all tokens of all texts, and the number of tokens of each text."""
-    found, counts = [], []
+    found = [np.empty(0, np.uint64)]
     for text in texts:
         words = (text or "").encode().lower().split()
-        found += map(xxhash.xxh3_64_intdigest, words)
-        found.append(END)
-        counts.append(len(words) + 1)
-    return np.array(found, np.uint64), np.array(counts, np.int64)
+        found.append(np.fromiter((*map(xxhash.xxh3_64_intdigest, words), END), np.uint64, len(words) + 1))
+    return np.concatenate(found), np.array([len(f) for f in found[1:]], np.int64)
+
+
+def _keys(tokens: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For words, pairs and triples of neighbours: the different keys, ascending, and each token's place among them.
+
+    A token's pair and triple are those that end with it. What stands before a text is an end token.
+    """
+    key = tokens
+    for kind in (WORDS, PAIRS, TRIPLES):
+        if kind > WORDS:
+            history = np.concatenate([np.array([END], np.uint64), key[:-1]])
+            key = history * np.uint64(0x9E3779B97F4A7C15) + tokens
+            key = (key ^ (key >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+            key ^= key >> np.uint64(32)
+        yield kind, *np.unique(key, return_inverse=True)
 
 
-def _keys(tokens: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """For words and for pairs of neighbours: the different keys, ascending, and each token's place among them."""
-    before = np.concatenate([np.array([END], np.uint64), tokens[:-1]])  # a text starts in the state after an end
-    pair = before * np.uint64(0x9E3779B97F4A7C15) + tokens
-    pair = (pair ^ (pair >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return {WORDS: np.unique(tokens, return_inverse=True), PAIRS: np.unique(pair ^ (pair >> np.uint64(32)), return_inverse=True)}
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers, byte by byte: the zeros at the top of small ones lie together and take no room."""
+    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
 
 
 def _count_block(rows: pd.DataFrame, parts_log2: int) -> pd.DataFrame:
     """The block's keys with their counts in training texts, as one row for each range of keys."""
-    tokens, counts = _tokens(rows["text"].tolist())
-    learn = np.repeat(rows["learn"].to_numpy(bool), counts)
+    tokens, sizes = _tokens(rows["text"].tolist())
+    learn = np.repeat(rows["learn"].to_numpy(bool), sizes)
     out = []
-    for kind, (keys, place) in _keys(tokens).items():
-        n = np.bincount(place[learn], minlength=len(keys)).astype("<i4")
+    for kind, keys, place in _keys(tokens):
+        if kind == TRIPLES:
+            learn[np.cumsum(sizes) - sizes] = False  # the first token has one token before it
+        n = np.bincount(place[learn], minlength=len(keys))
         part = (keys >> np.uint64(64 - parts_log2)).astype(np.int64) if parts_log2 else np.zeros(len(keys), np.int64)
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(keys)]
-        out += [(rows["block"].iloc[0], kind, part[a], keys[a:b].tobytes(), n[a:b].tobytes()) for a, b in zip(edges, edges[1:])]
+        out += [(rows["block"].iloc[0], kind, part[a], _packed(np.diff(keys[a:b], prepend=np.uint64(0))), _packed(n[a:b]))
+                for a, b in zip(edges, edges[1:])]
     return pd.DataFrame(out, columns=["block", "kind", "part", "keys", "counts"])
 
 
 def _sum_range(rows: pd.DataFrame) -> pd.DataFrame:
-    """Each block's keys of one range again, with their counts over all blocks, and facts about the whole range."""
-    keys = np.concatenate([np.frombuffer(k, np.uint64) for k in rows["keys"]])
-    counts = np.concatenate([np.frombuffer(c, "<i4") for c in rows["counts"]])
-    place = np.unique(keys, return_inverse=True)[1]
-    totals = np.bincount(place, weights=counts).astype("<i8")
-    ends = np.cumsum([len(k) // 8 for k in rows["keys"]])
-    out = rows[["block", "kind", "part"]].assign(
-        totals=[t.tobytes() for t in np.split(totals[place], ends[:-1])], tokens=0, types=0, once=0, twice=0)
-    facts = [int(totals.sum()), int((totals > 0).sum()), int((totals == 1).sum()), int((totals == 2).sum())]
-    out.iloc[0, -4:] = facts
-    return out
-
-
-def _traverse(tokens: np.ndarray, word: np.ndarray, pair: np.ndarray, model: dict) -> np.ndarray:
-    """Weight of the arcs that each token takes through the automaton.
-
-    The state is the last word. If the state has an arc for the token, its weight is the smoothed probability of the
-    pair. If not, the failure arc leads to the empty state, whose arcs are the words and the unknown word.
+    """Each block's keys of one range again, with their counts over all blocks, and how many keys have which count.
+
+    Counts over 1000 are rounded to the nearest power of 1.1 in that statistic, which keeps it short.
     """
-    n, types, discount = model["tokens"], model["types"], model["discount"]
-    if not n:
-        return np.zeros(len(tokens))
-    alone = np.where(word > 0, (word - discount) / n, discount * types / n)
-    state = np.concatenate([[model["ends"]], word[:-1]])  # how often the last word was seen
-    back = np.where(state > 0, model["back"], 1.0)
-    return np.log10((1 - back) * pair / np.maximum(state, 1) + back * alone)
+    keys = [np.cumsum(_unpacked(k), dtype=np.uint64) for k in rows["keys"]]
+    ends = np.cumsum([len(k) for k in keys])
+    place = np.unique(np.concatenate(keys), return_inverse=True)[1]
+    del keys
+    totals = np.bincount(place, weights=np.concatenate([_unpacked(c) for c in rows["counts"]])).astype(np.int64)
+    known = totals[totals > 0]
+    seen, n_keys = np.unique(np.where(known > 1000, 1.1 ** np.round(np.log(known) / np.log(1.1)), known), return_counts=True)
+    none = [[]] * (len(rows) - 1)
+    return rows[["block", "kind", "part"]].assign(
+        totals=[_packed(t) for t in np.split(totals[place], ends[:-1])], tokens=[int(totals.sum())] + [0] * len(none),
+        seen=[seen.tolist(), *none], n_keys=[n_keys.tolist(), *none])
+
+
+def _discount(seen: dict[float, int]) -> float:
+    """What each count gives up for what training didn't show, from the keys seen once and twice."""
+    once, twice = seen.get(1, 0), seen.get(2, 0)
+    return once / (once + 2 * twice) if once and twice else 0.5
+
+
+def _growth(histories: dict[float, int], followed: int) -> float:
+    """The power g for which histories seen c times, with c ** g different followers each, have ``followed`` in all."""
+    low, high = 0.0, 1.0
+    for _ in range(40):
+        g = (low + high) / 2
+        low, high = (g, high) if sum(n * c ** g for c, n in histories.items()) < followed else (low, g)
+    return low
+
+
+def _arcs(words: np.ndarray, pairs: np.ndarray, triples: np.ndarray, model: dict) -> np.ndarray:
+    """For each token of a text: the weights of the arcs for it from the empty state, from that of the last word and from
+    that of the last two, and of the failure arcs of the last two states. Counts are those of training."""
+    n, discount = model["tokens"], model["discount"]
+    lower = np.where(words > 0, words - discount[WORDS], discount[WORDS] * model["types"]) / n
+    arcs, failures = [np.log10(lower)], []
+    for kind, counts, before in ((PAIRS, pairs, np.append(model["ends"], words[:-1])), (TRIPLES, triples, np.append(0, pairs[:-1]))):
+        seen = np.maximum(before, 1)
+        back = np.where(before > 0, discount[kind] * seen ** (model["growth"][kind] - 1.0), 1.0)
+        lower = (1 - back) * counts / seen + back * lower
+        arcs.append(np.where(counts > 0, np.log10(lower), NO_ARC))
+        failures.append(np.log10(back))
+    return np.stack(arcs + failures, axis=1)
+
+
+def _walk(arcs: np.ndarray) -> float:
+    """Carry the state through one text from left to right and add up the weights of the arcs taken.
+
+    A state is the last two words, the last word or nothing. If it has no arc for a token, its failure arc leads to the
+    state that forgets the oldest word. An arc leads to the longest state that training knows.
+    """
+    total, state = 0.0, 1  # the state is told by its number of words; a text starts after an end
+    for at in range(0, len(arcs), 1 << 16):
+        for word, pair, triple, fail_one, fail_two in arcs[at:at + (1 << 16)].tolist():
+            if state == 2:
+                if triple != NO_ARC:
+                    total += triple
+                    continue
+                total += fail_two
+            if pair != NO_ARC:
+                total += pair
+                state = 2
+            else:
+                total += fail_one + word
+                state = 1  # the failure arc of a word that training doesn't know costs nothing
+    return total
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Score every whole text by a model of word pairs, learned from the rows for which ``learn`` is true.
+    """Score every whole text by a weighted back-off automaton, learned from the rows for which ``learn`` is true.
+
+    A-Z are lower-cased, words end at ASCII white space, and every text ends with an end token. The states are all
+    histories of up to two words that training has. Arcs are the words that followed them there, weighted by counts
+    that are discounted and mixed with those of shorter histories. A state's failure arc is dearer, the more often the
+    state was seen. The probabilities of all words and one unknown word add up to 1 in each state.
 
-    A-Z are lower-cased, words end at ASCII white space, and every text ends with an end token. Pairs are interpolated
-    with single words, whose counts are discounted in favour of one unknown word; all weights follow from the counts.
-    Texts are dealt to blocks by a hash. Each block asks for the counts of its own words and pairs, summed over all
-    blocks, so no task holds the whole model. Words and pairs are told apart by 64-bit hashes.
+    Texts are dealt to blocks by a hash. Each block asks for the counts of its own words, pairs and triples, summed over
+    all blocks, and builds the part of the automaton that its texts pass, so no task holds the whole model. Words,
+    pairs and triples are told apart by 64-bit hashes.
 
     Returns ``doc_id``, ``learned`` (from this row), ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (the log10 probability by single words with one added to each count) and
@@ -99,19 +166,20 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     counted = dealt.groupBy("block").applyInPandas(lambda pdf: _count_block(pdf, parts_log2),
                                                    "block long, kind int, part long, keys binary, counts binary")
-    facts = ["tokens", "types", "once", "twice"]
     totals = stored(counted.groupBy("kind", "part").applyInPandas(
-        _sum_range, "block long, kind int, part long, totals binary, tokens long, types long, once long, twice long"), "word-counts")
-    sums = {r["kind"]: r for r in totals.groupBy("kind").agg(*[F.sum(c).alias(c) for c in facts]).collect()}
-    if not sums:
+        _sum_range, "block long, kind int, part long, totals binary, tokens long, seen array<double>, n_keys array<long>"), "word-counts")
+    n = totals.where(F.col("kind") == WORDS).agg(F.sum("tokens")).first()[0]
+    if n is None:
         return _typed(_empty(rows), docs, id_col)
-    words, pairs = sums[WORDS], sums[PAIRS]
-    n = words["tokens"]
+    seen: dict[int, dict[float, int]] = {WORDS: {}, PAIRS: {}, TRIPLES: {}}
+    each = totals.select("kind", F.explode(F.arrays_zip("seen", "n_keys")).alias("of"))
+    for r in each.groupBy("kind", "of.seen").agg(F.sum("of.n_keys").alias("n")).collect():
+        seen[r["kind"]][r["seen"]] = r["n"]
+    types = {kind: sum(counts.values()) for kind, counts in seen.items()}
     model = {
-        "tokens": n, "types": words["types"], "ends": rows.where("learn").count(),
-        "discount": words["once"] / (words["once"] + 2 * words["twice"]) if words["once"] and words["twice"] else 0.5,
-        # The share of tokens whose pair would be unknown, had it not been learned from that very place.
-        "back": min(0.99, max(0.01, pairs["once"] / max(n, 1))),
+        "tokens": n, "types": types[WORDS], "ends": rows.where("learn").count(),
+        "discount": {kind: _discount(counts) for kind, counts in seen.items()},
+        "growth": {kind: _growth(seen[kind - 1], types[kind]) for kind in (PAIRS, TRIPLES)},
     }
 
     def score(texts: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
@@ -119,16 +187,16 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
             return pd.DataFrame(columns=list(names))
         tokens, sizes = _tokens(texts["text"].tolist())
         counts = counts.sort_values(["kind", "part"])
-        seen = {}
-        for kind, (_, place) in _keys(tokens).items():
-            seen[kind] = np.frombuffer(b"".join(counts.loc[counts["kind"] == kind, "totals"]), "<i8")[place]
-        first = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+        seen = {kind: np.concatenate([_unpacked(t) for t in counts.loc[counts["kind"] == kind, "totals"]]).astype(np.int64)[place]
+                for kind, _, place in _keys(tokens)}
+        first = np.cumsum(sizes) - sizes
         base = np.log10((seen[WORDS] + 1) / (n + model["types"] + 1))
         return pd.DataFrame({
             "doc_id": texts["id"], "learned": texts["learn"], "n_tokens": sizes,
             "n_known": np.add.reduceat((seen[WORDS] > 0).astype(np.int64), first), "train_tokens": n,
             "base_score": np.add.reduceat(base, first),
-            "score": np.add.reduceat(_traverse(tokens, seen[WORDS], seen[PAIRS], model), first)})
+            "score": [_walk(_arcs(*[seen[kind][a:a + size] for kind in (WORDS, PAIRS, TRIPLES)], model)) if n else 0.0
+                      for a, size in zip(first, sizes)]})
 
     names = _empty(rows).columns
     scored = (dealt.groupBy("block").cogroup(totals.select("block", "kind", "part", "totals").groupBy("block"))

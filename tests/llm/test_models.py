@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.llm import language_model
 from halfstar.llm.language_model import score_texts
 from halfstar.llm.neighbours import with_next
 from halfstar.llm.private_data import Permuter, _luhn_digit, date, pseudonymise, replace_private_data
@@ -32,6 +33,50 @@ def test_base_scores_and_gain(spark, docs, odd_rows):
     assert {r.score for r in score_texts(docs(rows), F.lit(False)).collect()} == {0.0}
 
 
+def brute_force_model(texts):
+    """The probability of a token after the tokens before it, by dictionaries, from lists of tokens that end with None."""
+    grams = {k: Counter(tuple(([None] + t)[i:i + k]) for t in texts for i in range(len(t) + 2 - k)) for k in (2, 3)}
+    grams[1] = Counter((w,) for t in texts for w in t)
+    total = sum(grams[1].values())
+    once, twice = ({k: sum(c == n for c in g.values()) for k, g in grams.items()} for n in (1, 2))
+    discount = {k: once[k] / (once[k] + 2 * twice[k]) if once[k] and twice[k] else 0.5 for k in grams}
+
+    def growth(k):
+        excess = lambda g: sum(c ** g for c in grams[k - 1].values()) - len(grams[k])
+        return next((g / 1e5 for g in range(100_001) if excess(g / 1e5) >= 0), 1.0)
+
+    power = {k: growth(k) for k in (2, 3)}
+
+    def probability(token, history):
+        if not history:
+            c = grams[1][(token,)]
+            return (c - discount[1] if c else discount[1] * len(grams[1])) / total
+        k, shorter = len(history) + 1, probability(token, history[1:])
+        seen = grams[k - 1][history]
+        if not seen:
+            return shorter
+        back = discount[k] * seen ** (power[k] - 1)
+        return (1 - back) * grams[k][(*history, token)] / seen + back * shorter
+
+    return probability
+
+
+def test_automaton_against_dictionaries(spark, docs, monkeypatch):
+    rng = random.Random(3)
+    names = [f"w{int(rng.paretovariate(0.7)) % 60}" for _ in range(3000)]
+    rows = [(k, " ".join(names[k * 20:k * 20 + rng.randrange(20)]) + " New" * (k % 9 == 1)) for k in range(150)]
+    tokens = {i: t.lower().split() + [None] for i, t in rows}
+    probability = brute_force_model([t for i, t in tokens.items() if i % 4])
+    vocabulary = {w for i, t in tokens.items() if i % 4 for w in t} | {"never seen"}
+    for history in [(), ("w1",), ("w1", "w1"), ("w2", "w1"), (None,), (None, "w1"), ("never seen", "w1")]:
+        assert sum(probability(w, history) for w in vocabulary) == pytest.approx(1)
+    want = {i: sum(math.log10(probability(w, tuple(([None] + t)[max(0, k - 1):k + 1]))) for k, w in enumerate(t)) for i, t in tokens.items()}
+    for block_bytes in (16 << 20, 1500):  # in one block and in several
+        monkeypatch.setattr(language_model, "BLOCK_BYTES", block_bytes)
+        got = {r.doc_id: r.score for r in score_texts(docs(rows), F.col("doc_id") % 4 != 0).collect()}
+        assert got == pytest.approx(want, rel=1e-4)
+
+
 def test_quality_on_held_out_rows(spark, docs, odd_rows):
     rng = random.Random(2)
     good = lambda: " ".join(f"w{rng.randrange(900)}" for _ in range(120))
