@@ -28,15 +28,17 @@ def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found), np.array([len(f) for f in found[1:]], np.int64)
 
 
-def _keys(tokens: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _keys(tokens: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For words, pairs and triples of neighbours: the different keys, ascending, and each token's place among them.
 
-    A token's pair and triple are those that end with it. What stands before a text is an end token.
+    A token's pair and triple are those that end with it. What stands before a text is an end token, whichever text
+    comes before it, so the keys don't depend on the order of the texts.
     """
     key = tokens
     for kind in (WORDS, PAIRS, TRIPLES):
         if kind > WORDS:
             history = np.concatenate([np.array([END], np.uint64), key[:-1]])
+            history[np.cumsum(sizes) - sizes] = END
             key = history * np.uint64(0x9E3779B97F4A7C15) + tokens
             key = (key ^ (key >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
             key ^= key >> np.uint64(32)
@@ -57,7 +59,7 @@ def _count_block(rows: pd.DataFrame, parts_log2: int) -> pd.DataFrame:
     tokens, sizes = _tokens(rows["text"].tolist())
     learn = np.repeat(rows["learn"].to_numpy(bool), sizes)
     out = []
-    for kind, keys, place in _keys(tokens):
+    for kind, keys, place in _keys(tokens, sizes):
         if kind == TRIPLES:
             learn[np.cumsum(sizes) - sizes] = False  # the first token has one token before it
         n = np.bincount(place[learn], minlength=len(keys))
@@ -188,7 +190,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         tokens, sizes = _tokens(texts["text"].tolist())
         counts = counts.sort_values(["kind", "part"])
         seen = {kind: np.concatenate([_unpacked(t) for t in counts.loc[counts["kind"] == kind, "totals"]]).astype(np.int64)[place]
-                for kind, _, place in _keys(tokens)}
+                for kind, _, place in _keys(tokens, sizes)}
         first = np.cumsum(sizes) - sizes
         base = np.log10((seen[WORDS] + 1) / (n + model["types"] + 1))
         return pd.DataFrame({

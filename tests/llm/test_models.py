@@ -77,6 +77,12 @@ def test_automaton_against_dictionaries(spark, docs, monkeypatch):
         assert got == pytest.approx(want, rel=1e-4)
 
 
+def test_keys_of_texts_in_any_order():
+    texts = ["a b c", None, "c a", "b", "a b c d"]
+    keys = [[set(keys) for _, keys, _ in language_model._keys(*language_model._tokens(order))] for order in (texts, texts[::-1])]
+    assert keys[0] == keys[1]
+
+
 def test_quality_on_held_out_rows(spark, docs, odd_rows):
     rng = random.Random(2)
     good = lambda: " ".join(f"w{rng.randrange(900)}" for _ in range(120))
