@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions import genre_list, release_year, snap
+from halfstar.operators.cuts import STARS, fit_cuts, with_star
 from halfstar.operators.effects import EffectModel
 from halfstar.operators.metrics import accuracy, confusion, rmse, rmse_by
 from halfstar.operators.quantiles import exact_quantiles
 from halfstar.operators.ranking import top_k_per_group
 from halfstar.plans import models
 from halfstar.plans.common_sql import EFFECTS_CTE, NEW_ROWS_CTE, PREDICTIONS_CTE, VALID_CTE
-from halfstar.plans.context import LAM_I, LAM_U, RatingData
+from halfstar.plans.context import LAM_I, LAM_U, LatestHeldOut, RatingData
 
 OUT = ["user_id", "item_id", "rating", "pred"]
 SCORING_CTE = f"{VALID_CTE}, {NEW_ROWS_CTE}, {EFFECTS_CTE}, {PREDICTIONS_CTE}"
@@ -308,3 +309,21 @@ q AS (SELECT term, power(sum(o), 2) AS q FROM o GROUP BY term, user_id UNION ALL
       SELECT term, -power(sum(o), 2) FROM o GROUP BY term, user_id, item_id),
 v AS (SELECT term, sum(q) AS v FROM q GROUP BY term)
 SELECT term, rmse_before, rmse_after, gain, CASE WHEN v >= 0 THEN sqrt(v) / n_scored END AS se, n_scored FROM t JOIN v USING (term)"""
+
+
+def tune_star_cuts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut points between stars with the most exact hits on each user's latest rating, and their hits on new rows.
+
+    Rounding to the nearest star misses more, as predictions lie closer together than ratings do.
+    """
+    d = LatestHeldOut(spark, folder)
+    pred = F.round("pred", 9).alias("pred")
+    held = d.stored_model(d.split("train"), "train", LAM_I, LAM_U).predict(d.split("validation")).select("rating", pred)
+    new = regularized_predictions(d.history).select("rating", pred)
+    cuts = fit_cuts(held)
+    out = spark.createDataFrame(list(zip(STARS, cuts)), "star double, cut double")
+    for name, rows in (("learn", held), ("new", new)):
+        hits = with_star(rows, cuts).groupBy("star").agg(
+            F.count("*").alias(f"n_{name}"), F.count(F.when(F.col("star") == F.col("rating"), 1)).alias(f"hits_{name}"))
+        out = out.join(hits, "star", "left")
+    return out.fillna(0, [f"{c}_{name}" for name in ("learn", "new") for c in ("n", "hits")])
