@@ -41,7 +41,7 @@ def _keys(tokens: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, np.ndarr
             history[np.cumsum(sizes) - sizes] = END
             key = history * np.uint64(0x9E3779B97F4A7C15) + tokens
             key = (key ^ (key >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-            key ^= key >> np.uint64(32)
+            key = (key ^ (key >> np.uint64(32))) & ~np.uint64(0xFF)
         yield kind, *np.unique(key, return_inverse=True)
 
 
@@ -150,8 +150,9 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     state was seen. The probabilities of all words and one unknown word add up to 1 in each state.
 
     Texts are dealt to blocks by a hash. Each block asks for the counts of its own words, pairs and triples, summed over
-    all blocks, and builds the part of the automaton that its texts pass, so no task holds the whole model. Words,
-    pairs and triples are told apart by 64-bit hashes.
+    all blocks, and builds the part of the automaton that its texts pass, so no task holds the whole model. Words
+    are told apart by 64-bit hashes, pairs and triples by 56-bit ones: among 10^12 of them, one lookup in 70,000 finds
+    the count of another.
 
     Returns ``doc_id``, ``learned`` (from this row), ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (the log10 probability by single words with one added to each count) and
