@@ -88,10 +88,12 @@ def _packed(items: pa.Table, capacity: int) -> pa.Table:
     size = flat.field("size").to_numpy(zero_copy_only=False).astype(np.int64)
     before = np.concatenate([[0], np.cumsum(size)])
     offset = before[:-1] - np.repeat(before[ends[:-1]], np.diff(ends))
-    flat = pa.StructArray.from_arrays([pa.array(size), pa.array(offset), flat.field("row")], ["size", "offset", "row"])
+    # The types stay those of the items, field by field, so bins and further items fit into one table.
+    flat = pa.StructArray.from_arrays([pa.array(size), pa.array(offset), flat.field("row")], fields=list(flat.type))
     return pa.Table.from_arrays(
-        [pa.array(filled, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat),
-         pa.array([(capacity - n) * SLACK > capacity for n in filled], pa.bool_())], ["size", "members", "underfull"])
+        [pa.array(filled, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat, type=members.type),
+         pa.array([(capacity - n) * SLACK > capacity for n in filled], pa.bool_())],
+        schema=items.schema.append(pa.field("underfull", pa.bool_())))
 
 
 def _pieces(items: pa.Table) -> int:

@@ -88,6 +88,20 @@ def test_packing_in_many_small_tasks(spark, monkeypatch):
     assert laws(got) <= 1.03 * sum(r[0] for r in rows) / 2048
 
 
+def test_packing_more_pieces_than_a_task_packs_together(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_AT_ONCE", 500)
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "100")
+    try:
+        rows = [(1 + k * 7919 % 700, k) for k in range(6000)]
+        got = pack(spark.createDataFrame(rows, "length int, row int").repartition(2)).collect()
+    finally:
+        spark.conf.set(batch, before)
+    assert sorted((r.length, r.row) for r in got) == sorted(rows)
+    assert laws(got) <= 1.03 * sum(r[0] for r in rows) / 2048
+
+
 def test_packing_fills_sequences(spark):
     random.seed(1)
     sizes = [(random.randrange(1, 1500), k) for k in range(20_000)]
