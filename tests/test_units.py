@@ -217,3 +217,10 @@ def test_latest_holdout_rules(spark):
     val = {k for k, v in got.items() if v == "validation"}
     assert len(got) == len(rows)
     assert val == {(1, 12), (2, 13), (4, 11), (6, 10)}
+
+
+def test_cleaning_reduces_by_hash_aggregates_after_one_shuffle(spark, capsys):
+    clean_ratings(spark.createDataFrame([(1, 2, 3.0, None), (1, 2, 4.0, None), (1, 3, 5.0, 7)],
+                                        "user_id long, item_id long, rating double, ts long")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "SortAggregate" not in plan and "ObjectHash" not in plan
