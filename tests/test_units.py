@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from halfstar.functions import centered_bin, genre_list, release_year, snap
+from halfstar.operators import splits
 from halfstar.operators.cleaning import clean_ratings, removed_rows
 from halfstar.operators.effects import item_user_model
 from halfstar.operators.quantiles import exact_quantiles
@@ -224,3 +225,19 @@ def test_cleaning_reduces_by_hash_aggregates_after_one_shuffle(spark, capsys):
                                         "user_id long, item_id long, rating double, ts long")).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and "SortAggregate" not in plan and "ObjectHash" not in plan
+
+
+def test_rows_outside_a_holdout_stay_where_they_are(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        id_ = F.col("id")
+        rows = spark.range(0, 2000, 1, 4).select("id", (id_ % 50).alias("user_id"), (id_ % 20).alias("item_id"),
+                                                 (id_ % 10 == 3).alias("held"), F.spark_partition_id().alias("at"))
+        for repair in (splits.repair_holdout, splits.repair_inner):
+            labelled = repair(rows).withColumn("now", F.spark_partition_id()).collect()
+            assert len(labelled) == 2000
+            assert all(r["now"] == r["at"] for r in labelled if r["id"] % 10 != 3)
+    finally:
+        spark.conf.set(threshold, before)
