@@ -46,7 +46,7 @@ def test_nothing_is_shuffled_by_user(spark, monkeypatch, small, capsys):
     spark.conf.set(threshold, "100k")  # films are few enough to be sent to the tasks, users are not
     try:
         for df in (fold_sums(d.folds(), "user_id", F.col("rating")), effects.table("b_u").join(d.valid(), "user_id"),
-                   late.folds().groupBy("user_id").count(),
+                   evaluation.holdout_split_by_time(spark, small), late.folds().groupBy("user_id").count(),
                    explore.user_genre_affinity(spark, small)):
             assert not shuffles_of_ratings(df, capsys)
     finally:
