@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.operators import cleaning
+from halfstar.operators.cleaning import upsert_ratings
 from halfstar.operators.tuning import fold_sums
 from halfstar.plans import evaluation, explore, ingest, learners
 from halfstar.plans.context import LatestHeldOut, RatingData
@@ -49,6 +50,8 @@ def test_nothing_is_shuffled_by_user(spark, monkeypatch, small, capsys):
                    evaluation.holdout_split_by_time(spark, small), late.folds().groupBy("user_id").count(),
                    explore.user_genre_affinity(spark, small)):
             assert not shuffles_of_ratings(df, capsys)
+        merged = upsert_ratings(d.valid(), d.new_rows(), d.by_user().count)
+        assert len(shuffles_of_ratings(merged, capsys)) == 1  # the new rows alone
     finally:
         spark.conf.set(threshold, before)
 
