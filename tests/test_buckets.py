@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators import cleaning
+from halfstar.operators import cleaning, splits
 from halfstar.operators.cleaning import upsert_ratings
 from halfstar.operators.tuning import fold_sums
 from halfstar.plans import evaluation, explore, ingest, learners
@@ -59,3 +59,9 @@ def test_nothing_is_shuffled_by_user(spark, monkeypatch, small, capsys):
 def test_opened_tables_leave_no_names_in_the_catalog(spark, small):
     RatingData(spark, small).valid().count()
     assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("halfstar_")]
+
+
+def test_fold_plans_sort_few_rows_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(splits, "TASK_ROWS", 100)
+    rows = spark.range(1000).select((F.col("id") % 50).alias("user_id"), F.col("id").alias("item_id"))
+    assert splits.assign_folds(rows).rdd.getNumPartitions() == 10
