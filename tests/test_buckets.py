@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators import cleaning, splits
 from halfstar.operators.cleaning import upsert_ratings
+from halfstar.operators.forest import training_rows
 from halfstar.operators.tuning import fold_sums
 from halfstar.plans import evaluation, explore, ingest, learners
 from halfstar.plans.context import LatestHeldOut, RatingData
@@ -48,7 +49,7 @@ def test_nothing_is_shuffled_by_user(spark, monkeypatch, small, capsys):
     try:
         for df in (fold_sums(d.folds(), "user_id", F.col("rating")), effects.table("b_u").join(d.valid(), "user_id"),
                    evaluation.holdout_split_by_time(spark, small), late.folds().groupBy("user_id").count(),
-                   explore.user_genre_affinity(spark, small)):
+                   explore.user_genre_affinity(spark, small), training_rows(d.valid())):
             assert not shuffles_of_ratings(df, capsys)
         merged = upsert_ratings(d.valid(), d.new_rows(), d.by_user().count)
         assert len(shuffles_of_ratings(merged, capsys)) == 1  # the new rows alone
